@@ -10,12 +10,13 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from erpweave.operators import conform
 from erpweave.operators.setops import union_by_name
-from erpweave.plans import material, orders, staging
-from erpweave.schema import MATERIAL_TABLES, ORDER_TABLES, PRODUCT_SCHEMA, VALUATION_SCHEMA
+from erpweave.plans import changes, delivery, identity, material, orders, quality, staging, valuation
+from erpweave.schema import EXTRACT_TABLES, MATERIAL_TABLES, ORDER_TABLES, PRODUCT_SCHEMA, VALUATION_SCHEMA
 from erpweave.sources.tables import read_table, read_tables
 
 SYSTEM_LABEL = "ERP1"
@@ -137,3 +138,180 @@ def rename_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def pad_missing_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
     renamed = conform.rename_keep(read_table(spark, data_dir, "afpo"), ORDER_ITEM_RENAMES)
     return conform.pad_missing_columns(renamed, PRODUCT_SCHEMA)
+
+
+# ------------------------------------------------------------------ reports over products
+
+
+def _order_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    return process_order_job(spark, data_dir)
+
+
+def otd_by_plant_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.otd_by_plant_month(_order_product(spark, data_dir))
+
+
+def late_bucket_by_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.late_bucket_by_plant(_order_product(spark, data_dir))
+
+
+def otd_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.otd_rollup(_order_product(spark, data_dir))
+
+
+def otd_rolling_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.otd_rolling_plant(_order_product(spark, data_dir))
+
+
+def plant_otd_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.plant_otd_rank(_order_product(spark, data_dir))
+
+
+def top_late_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.top_late_orders(_order_product(spark, data_dir))
+
+
+def mto_share_by_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.mto_share_by_plant(_order_product(spark, data_dir))
+
+
+def deviation_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.deviation_quantiles_approx(_order_product(spark, data_dir))
+
+
+def lead_time_by_order_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.lead_time_by_order_type(_order_product(spark, data_dir))
+
+
+def otd_by_material_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.otd_by_material_type(_order_product(spark, data_dir))
+
+
+def sales_order_fulfilment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.sales_order_fulfilment(_order_product(spark, data_dir))
+
+
+def project_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.project_order_summary(_order_product(spark, data_dir))
+
+
+def open_orders_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.open_orders_as_of(_order_product(spark, data_dir), REPORTING_DATE)
+
+
+def order_start_month_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.order_start_month_volume(_order_product(spark, data_dir))
+
+
+def key_collision_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.key_collision_check(_order_product(spark, data_dir))
+
+
+def finish_date_as_of_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.finish_date_as_of_completion(_order_product(spark, data_dir), read_table(spark, data_dir, "cdpos"))
+
+
+def material_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    lm = local_material_job(spark, data_dir)
+    return lm.where(F.col("no_of_duplicates") > 1).select(
+        "source_system_erp", "material_number", "plant", F.col("no_of_duplicates").cast("long")
+    )
+
+
+def standard_price_by_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.standard_price_by_company(local_material_job(spark, data_dir))
+
+
+def price_spread_by_global_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.price_spread_by_global_material(local_material_job(spark, data_dir))
+
+
+def plant_material_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.plant_material_coverage(local_material_job(spark, data_dir))
+
+
+# ------------------------------------------------------------------ reports over raw extracts
+
+
+def valuation_price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.valuation_price_outliers(read_table(spark, data_dir, "mbew"))
+
+
+def price_control_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.price_control_mismatch(read_table(spark, data_dir, "mbew"))
+
+
+def stock_value_by_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.stock_value_by_company(read_table(spark, data_dir, "mbew"), read_table(spark, data_dir, "t001k"))
+
+
+def weight_by_material_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return valuation.weight_by_material_type(read_table(spark, data_dir, "mara"))
+
+
+def global_material_crosswalk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.global_material_crosswalk(read_table(spark, data_dir, "mara"))
+
+
+def material_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.material_identity_clusters(read_table(spark, data_dir, "mara"))
+
+
+def materials_per_plant_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.materials_per_plant_approx(read_table(spark, data_dir, "marc"))
+
+
+def plant_name_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return identity.plant_name_matching(read_table(spark, data_dir, "t001w"))
+
+
+def orphan_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orphan_order_items(read_table(spark, data_dir, "afpo"), read_table(spark, data_dir, "afko"))
+
+
+def orders_without_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.orders_without_items(read_table(spark, data_dir, "afko"), read_table(spark, data_dir, "afpo"))
+
+
+def cross_client_order_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.cross_client_order_conflicts(read_table(spark, data_dir, "afko"))
+
+
+def referential_integrity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.referential_integrity_summary(read_tables(spark, data_dir, EXTRACT_TABLES))
+
+
+def plant_materials_without_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ("marc", "t001w", "mbew"))
+    return quality.plant_materials_without_valuation(t["marc"], t["t001w"], t["mbew"])
+
+
+def extract_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.extract_validation(read_tables(spark, data_dir, ("mara", "mbew", "afko", "afpo", "aufk")))
+
+
+def date_format_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.date_format_anomalies(read_tables(spark, data_dir, ("afko", "afpo", "aufk")))
+
+
+def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_tables(spark, data_dir, EXTRACT_TABLES))
+
+
+def column_profile_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(read_tables(spark, data_dir, EXTRACT_TABLES), approximate=True)
+
+
+# ------------------------------------------------------------------ change documents
+
+
+def order_reschedule_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.order_reschedule_count(read_table(spark, data_dir, "cdpos"))
+
+
+def change_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.change_bursts(read_table(spark, data_dir, "cdpos"))
+
+
+def user_change_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.user_change_activity(read_table(spark, data_dir, "cdpos"))
