@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from erpweave.operators import conform
-from erpweave.operators.setops import union_by_name
-from erpweave.plans import changes, delivery, identity, material, orders, quality, staging, valuation
+from erpweave.operators import conform, merge
+from erpweave.operators.setops import multiset_difference, union_by_name
+from erpweave.plans import changes, delivery, identity, material, orders, quality, sampling, staging, valuation
 from erpweave.schema import EXTRACT_TABLES, MATERIAL_TABLES, ORDER_TABLES, PRODUCT_SCHEMA, VALUATION_SCHEMA
-from erpweave.sources.tables import read_table, read_tables
+from erpweave.session import new_work_folder
+from erpweave.sources import files, sinks
+from erpweave.sources.tables import read_table, read_tables, table_path
 
 SYSTEM_LABEL = "ERP1"
 REPORTING_DATE = dt.date(2024, 12, 15)
@@ -315,3 +317,61 @@ def change_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_change_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.user_change_activity(read_table(spark, data_dir, "cdpos"))
+
+
+# ------------------------------------------------------------------ files, merges, comparisons
+
+
+def read_extract_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return files.read_file(spark, table_path(data_dir, "cdpos"), "parquet")
+
+
+def write_product_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    folder = new_work_folder(spark, "local_material.v1.csv")
+    sinks.write_csv(local_material_job(spark, data_dir), folder)
+    return sinks.read_csv_product(spark, folder, PRODUCT_SCHEMA)
+
+
+def extract_to_columnar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = new_work_folder(spark, "columnar-extracts")
+    parts = []
+    for name in ("marc", "afko"):
+        raw = read_table(spark, data_dir, name)
+        folder = sinks.write_partitioned(raw, f"{root}/{name}", ["SOURCE_SYSTEM_ERP"])
+        back = sinks.read_partitioned(spark, folder, raw.schema)
+        parts.append(
+            back.groupBy(F.col("SOURCE_SYSTEM_ERP").alias("source_system_erp"))
+            .agg(F.count(F.lit(1)).alias("rows"))
+            .select(F.lit(name).alias("table_name"), "source_system_erp", "rows")
+        )
+    return parts[0].unionByName(parts[1])
+
+
+def local_material_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_folder(spark, "local-material-target")
+    for _ in range(2):
+        merge.merge_into(spark, local_material_job(spark, data_dir), target, material.MATERIAL_KEY)
+    return merge.read_target(spark, target, PRODUCT_SCHEMA)
+
+
+# Business key of process-order rows in a merged target.
+ORDER_ITEM_KEY = ("source_system_erp", "order_number", "order_item_number", "plant")
+
+
+def process_order_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    target = new_work_folder(spark, "process-order-target")
+    for _ in range(2):
+        merge.merge_into(spark, process_order_job(spark, data_dir), target, ORDER_ITEM_KEY, collapse_repeats=True)
+    return merge.read_target(spark, target, PRODUCT_SCHEMA)
+
+
+def product_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    t = read_tables(spark, data_dir, ORDER_TABLES)
+    left = orders.process_order(t["afko"], t["afpo"], t["aufk"], t["mara"], SYSTEM_LABEL, REPORTING_DATE)
+    right = orders.process_order(t["afko"], t["afpo"].distinct(), t["aufk"], t["mara"], SYSTEM_LABEL, REPORTING_DATE)
+    return multiset_difference(left, right)
+
+
+def stratified_order_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    product = _order_product(spark, data_dir).where(F.col("order_item_number").isNotNull())
+    return sampling.stratified_sample(product, "plant", k=50, seed=7)
