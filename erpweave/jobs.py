@@ -20,6 +20,8 @@ from erpweave.schema import EXTRACT_TABLES, MATERIAL_TABLES, ORDER_TABLES, PRODU
 from erpweave.session import new_work_folder
 from erpweave.sources import files, sinks
 from erpweave.sources.tables import read_table, read_tables, table_path
+from erpweave.streaming import changes as stream_changes
+from erpweave.streaming import orders as stream_orders
 
 SYSTEM_LABEL = "ERP1"
 REPORTING_DATE = dt.date(2024, 12, 15)
@@ -375,3 +377,51 @@ def product_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_order_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
     product = _order_product(spark, data_dir).where(F.col("order_item_number").isNotNull())
     return sampling.stratified_sample(product, "plant", k=50, seed=7)
+
+
+# ------------------------------------------------------------------ streams
+
+
+def _stream_source(data_dir: str, name: str) -> str:
+    """A file-stream source path for one table file (streams read folders or globs)."""
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
+def change_dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "change-dedup"))
+    schema = read_table(spark, data_dir, "cdpos").schema
+    stream_changes.change_dedup_stream(spark, _stream_source(data_dir, "cdpos"), schema, output, checkpoint)
+    return spark.read.schema(schema).parquet(output)
+
+
+def order_changes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-changes"))
+    schema = read_table(spark, data_dir, "cdpos").schema
+    stream_changes.order_changes_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
+    return merge.read_target(spark, target).select("TABNAME", "FNAME", "changes", "last_change_at")
+
+
+def changes_daily_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "changes-daily"))
+    schema = read_table(spark, data_dir, "cdpos").schema
+    stream_changes.changes_daily_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
+    return stream_changes.daily_counts(merge.read_target(spark, target))
+
+
+def latest_field_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "latest-field-values"))
+    schema = read_table(spark, data_dir, "cdpos").schema
+    stream_changes.latest_field_values(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
+    return merge.read_target(spark, target).select(
+        *stream_changes.FIELD_KEY, "CHANGENR", "CHNGIND", "VALUE_NEW", "CHANGED_AT"
+    )
+
+
+def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    output, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-items-stream"))
+    t = read_tables(spark, data_dir, ORDER_TABLES)
+    stream_orders.order_items_stream_enrich(
+        spark, _stream_source(data_dir, "afpo"), t["afpo"].schema, t["afko"], t["aufk"], t["mara"],
+        output, checkpoint, SYSTEM_LABEL, REPORTING_DATE,
+    )
+    return spark.read.schema(PRODUCT_SCHEMA).parquet(output)
