@@ -15,7 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from erpweave.operators import conform, merge
 from erpweave.operators.setops import multiset_difference, union_by_name
-from erpweave.plans import changes, delivery, identity, material, orders, quality, sampling, staging, valuation
+from erpweave.plans import changes, delivery, identity, learning, material, orders, quality, sampling, staging, valuation
 from erpweave.schema import EXTRACT_TABLES, MATERIAL_TABLES, ORDER_TABLES, PRODUCT_SCHEMA, VALUATION_SCHEMA
 from erpweave.session import new_work_folder
 from erpweave.sources import files, sinks
@@ -425,3 +425,18 @@ def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFra
         output, checkpoint, SYSTEM_LABEL, REPORTING_DATE,
     )
     return spark.read.schema(PRODUCT_SCHEMA).parquet(output)
+
+
+# ------------------------------------------------------------------ learning
+
+
+def _item_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.item_examples(_order_product(spark, data_dir), read_table(spark, data_dir, "afko"))
+
+
+def late_delivery_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.late_delivery_classifier(_item_examples(spark, data_dir))
+
+
+def finish_deviation_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return learning.finish_deviation_regression(_item_examples(spark, data_dir))
