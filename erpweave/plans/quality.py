@@ -219,47 +219,64 @@ def date_format_anomalies(tables: Mapping[str, DataFrame], fields=ORDER_DATE_FIE
     return reduce(DataFrame.unionByName, parts)
 
 
+def _profile_one(table: str, df: DataFrame, approximate: bool, rsd: float) -> DataFrame:
+    fields = df.schema.fields
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, f in enumerate(fields):
+        c = F.col(f"`{f.name}`")
+        aggs.append(F.count(c).alias(f"nn{i}"))
+        if approximate:
+            aggs.append(F.approx_count_distinct(c, rsd).alias(f"nd{i}"))
+        if isinstance(f.dataType, StringType):
+            aggs.append(F.max(F.char_length(c)).alias(f"ml{i}"))
+        else:
+            aggs.append(F.lit(None).cast("int").alias(f"ml{i}"))
+    entries = F.explode(
+        F.array(
+            *[
+                F.struct(
+                    F.lit(f.name).alias("column_name"),
+                    F.col(f"nn{i}").cast("long").alias("non_null"),
+                    (F.col(f"nd{i}") if approximate else F.lit(None)).cast("long").alias("distinct"),
+                    F.col(f"ml{i}").cast("int").alias("max_length"),
+                )
+                for i, f in enumerate(fields)
+            ]
+        )
+    ).alias("e")
+    stats = df.agg(*aggs).select(F.col("__rows").cast("long").alias("row_count"), entries).select(
+        "row_count", "e.*"
+    )
+    if approximate:
+        return stats.withColumn("table_name", F.lit(table))
+    # exact distinct counts: one (column, value) pair per non-null value, deduplicated with
+    # map-side partial aggregation, then counted per column
+    pairs = df.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value")) for f in fields])
+        ).alias("p")
+    ).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("__nd"))
+    return (
+        stats.drop("distinct")
+        .join(distinct, on="column_name", how="left")
+        .select(
+            F.lit(table).alias("table_name"), "column_name", "row_count", "non_null",
+            F.coalesce(F.col("__nd"), F.lit(0)).cast("long").alias("distinct"), "max_length",
+        )
+    )
+
+
 def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per table and column: rows, non-null values, distinct non-null values (exact, or a
     HyperLogLog estimate with relative standard deviation ``rsd``) and, for text columns, the
-    longest value in characters. Each table is profiled in a single aggregate pass."""
-    parts = []
-    for table, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("__rows")]
-        for i, f in enumerate(fields):
-            c = F.col(f"`{f.name}`")
-            aggs.append(F.count(c).alias(f"nn{i}"))
-            aggs.append(
-                (F.approx_count_distinct(c, rsd) if approximate else F.count_distinct(c)).alias(f"nd{i}")
-            )
-            if isinstance(f.dataType, StringType):
-                aggs.append(F.max(F.char_length(c)).alias(f"ml{i}"))
-            else:
-                aggs.append(F.lit(None).cast("int").alias(f"ml{i}"))
-        wide = df.agg(*aggs)
-        entries = F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(f.name).alias("column_name"),
-                        F.col(f"nn{i}").cast("long").alias("non_null"),
-                        F.col(f"nd{i}").cast("long").alias("distinct"),
-                        F.col(f"ml{i}").cast("int").alias("max_length"),
-                    )
-                    for i, f in enumerate(fields)
-                ]
-            )
-        ).alias("e")
-        parts.append(
-            wide.select(F.lit(table).alias("table_name"), F.col("__rows").cast("long").alias("row_count"), entries)
-        )
-    out = reduce(DataFrame.unionByName, parts).select(
-        "table_name", F.col("e.column_name").alias("column_name"), "row_count",
-        F.col("e.non_null").alias("non_null"), F.col("e.distinct").alias("distinct"),
-        F.col("e.max_length").alias("max_length"),
+    longest value in characters. Counts and lengths come from one aggregate pass per table;
+    exact distinct counts from deduplicated (column, value) pairs."""
+    out = reduce(
+        DataFrame.unionByName,
+        [_profile_one(t, df, approximate, rsd).select("table_name", "column_name", "row_count", "non_null", "distinct", "max_length")
+         for t, df in tables.items()],
     )
     if approximate:
         return out.select("table_name", "column_name", "row_count", "non_null", F.col("distinct").alias("approx_distinct"))
     return out.withColumnRenamed("distinct", "distinct_values")
-
