@@ -1,7 +1,7 @@
 """Entity staging: turn each raw extract table into the validated, narrow rows the products use.
 
 Every stage filters before it projects, so Catalyst pushes the flag predicates into the scan and
-reads only the kept columns. Values stay as delivered text unless the staging contract types them.
+reads only the kept columns. Values stay as delivered text unless the staging layout types them.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Column contracts: the shared product schema and the staging schema of every entity.
+"""Column layouts: the shared product schema and the staging schema of every entity.
 
 The shared schema is the one table layout that both data products (local material and process
 order) publish, so outputs of several ERP systems and both products can be stacked by name.
@@ -76,7 +76,7 @@ PRODUCT_SCHEMA = _struct(
 
 PRODUCT_COLUMNS: list[str] = PRODUCT_SCHEMA.fieldNames()
 
-# Staging contracts: the columns each entity keeps, in order, with their staged types.
+# Staging layouts: the columns each entity keeps, in order, with their staged types.
 MATERIAL_MASTER_SCHEMA = _struct(("MANDT", S), ("MATNR", S), ("MEINS", S), ("global_material_number", S))
 ORDER_MATERIAL_SCHEMA = _struct(("MATNR", S), ("MTART", S), ("NTGEW", S), ("global_material_number", S))
 VALUATION_SCHEMA = _struct(
