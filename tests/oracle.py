@@ -49,9 +49,27 @@ def duck_rows(con, sql: str) -> Counter:
     return Counter(tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall())
 
 
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(row):
+    return tuple(("f", float(f"{v:.4g}")) if isinstance(v, float) else ("v", repr(v)) for v in row)
+
+
 def assert_matches(df, con, sql: str) -> None:
+    """Equal multisets of rows; doubles agree to a relative 1e-9 (summation order differs)."""
     got, want = spark_rows(df), duck_rows(con, sql)
     missing, extra = want - got, got - want
+    if missing or extra:
+        left = sorted(missing.elements(), key=_coarse)
+        right = sorted(extra.elements(), key=_coarse)
+        if len(left) == len(right) and all(_close(a, b) for a, b in zip(left, right)):
+            return
     assert not missing and not extra, (
         f"{sum(missing.values())} rows missing, {sum(extra.values())} unexpected; "
         f"missing e.g. {list(missing)[:2]}, unexpected e.g. {list(extra)[:2]}"
