@@ -2,11 +2,13 @@
 prices, company and currency.
 
 Plan shape: the three large inputs (plant materials, material master, valuation) all carry
-``MATNR``. Plant materials and the master are exchanged on ``MATNR`` for the first join; a hash
-partitioning on ``MATNR`` also satisfies the later join on (client, material, valuation area) and
-the final grouping on (system, material, plant), so the valuation side is exchanged once on
-``MATNR`` and the survivor step needs no further exchange. The plant, valuation-area and company
-tables are small, fixed-size lookups that Spark broadcasts under its size threshold.
+``MATNR``, so plant materials and valuations are hash-partitioned on ``MATNR`` once, up front. That
+one partitioning satisfies the join with the master, the join on (client, material, valuation
+area), the valuation survivor window on (material, area) and the final grouping on (system,
+material, plant): the large side crosses the network once instead of once per join. The plant,
+valuation-area and company tables are small, fixed-size lookups that Spark broadcasts under its
+size threshold (a check on plan statistics, re-checked at run time by adaptive execution); above
+it they are sort-merge joined.
 """
 
 from __future__ import annotations
@@ -40,7 +42,7 @@ def stage_material_inputs(
     return {
         "marc": staging.stage_plant_material(marc, drop_repeats=drop_repeated_plant_rows),
         "mara": staging.stage_material_master(mara, global_number_column),
-        "mbew": staging.stage_material_valuation(mbew),
+        "mbew": staging.stage_material_valuation(mbew, cluster_by="MATNR"),
         "t001w": staging.stage_plants(t001w),
         "t001k": staging.stage_valuation_areas(t001k),
         "t001": staging.stage_company_codes(t001),
@@ -54,6 +56,7 @@ def join_local_material(staged: dict[str, DataFrame]) -> DataFrame:
     company). Null keys never match; repeated lookup keys multiply rows."""
     return (
         staged["marc"]
+        .repartition("MATNR")
         .join(staged["mara"], on="MATNR", how="left")
         .join(staged["t001w"], on=["MANDT", "WERKS"], how="left")
         .join(staged["mbew"], on=["MANDT", "MATNR", "BWKEY"], how="left")

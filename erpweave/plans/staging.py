@@ -65,11 +65,18 @@ def stage_order_material(
 VALUATION_KEYS = ("MATNR", "BWKEY")
 
 
-def stage_material_valuation(mbew: DataFrame, keys: tuple[str, ...] = VALUATION_KEYS) -> DataFrame:
+def stage_material_valuation(
+    mbew: DataFrame, keys: tuple[str, ...] = VALUATION_KEYS, cluster_by: str | None = None
+) -> DataFrame:
     """Material valuation: deleted ('' counts as deleted) and split-valuation rows dropped, then
     one row per ``keys``: the latest last price change ``LAEPR`` compared as text, nulls last;
-    ties go to the least row by the staged columns in order, prices as numbers, nulls last."""
+    ties go to the least row by the staged columns in order, prices as numbers, nulls last.
+
+    ``cluster_by`` hash-partitions the valid rows by one key column first; the survivor window
+    and later joins on that column then reuse this partitioning instead of exchanging again."""
     valid = mbew.where(rules.deletion_flag_null("LVORM") & rules.unsplit_valuation("BWTAR"))
+    if cluster_by is not None:
+        valid = valid.repartition(cluster_by)
     priced = valid.select(
         "MANDT", "MATNR", "BWKEY", "VPRSV",
         parse_decimal("VERPR").alias("VERPR"),

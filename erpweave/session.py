@@ -8,9 +8,12 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings that suit the jobs at any scale: adaptive execution (runtime join strategy,
-# partition coalescing and skew splitting), UTC session time, and RocksDB for streaming state.
+# partition coalescing and skew splitting), co-partitioned joins on a subset of their keys (the
+# material product partitions its large inputs once by material and reuses that for every later
+# join and the final grouping), UTC session time, and RocksDB for streaming state.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
