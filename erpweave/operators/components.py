@@ -1,10 +1,14 @@
-"""Connected components of a bipartite membership graph, by label propagation.
+"""Connected components of a bipartite membership graph, by label propagation with pointer
+jumping.
 
 Nodes belong to groups; two nodes are linked when they share a group, and components are the
-transitive closure. Every round is two grouped aggregates and two joins: each group takes the
-least label of its members, then each node the least label of its groups. Rounds repeat until
-no label changes, which takes about the diameter of the largest component. The labels are
-checkpointed every round into the session's checkpoint folder to cut lineage.
+transitive closure. Each round (1) gives every group the least label of its members and every
+node the least label of its groups, then (2) replaces each node's label by its label's label,
+which halves the length of label chains, so long chains settle in logarithmically many rounds.
+All steps are grouped aggregates and equi-joins; a group with very many members is
+pre-aggregated on the map side. Labels are cached between rounds and checkpointed into the
+session's checkpoint folder every few rounds, which bounds the lineage that a lost executor
+would have to recompute.
 """
 
 from __future__ import annotations
@@ -12,9 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from erpweave.session import shared_folder
+
 
 def connected_components(
-    nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100
+    nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3
 ) -> DataFrame:
     """Label each node with the least node id of its component.
 
@@ -22,22 +28,28 @@ def connected_components(
     node may be in many groups, a group may hold many nodes). Returns ``node``, ``component``.
     Raises ``RuntimeError`` when ``max_rounds`` pass without convergence.
     """
-    spark = nodes.sparkSession
-    if spark.sparkContext.getCheckpointDir() is None:
-        raise RuntimeError("set spark.checkpoint.dir so iterative jobs can cut their lineage")
+    shared_folder(nodes.sparkSession)
     edges = memberships.select("node", "group").distinct().checkpoint()
     labels = nodes.select("node").distinct().withColumn("component", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
+    held: DataFrame | None = None
+    for round_no in range(1, max_rounds + 1):
         group_min = edges.join(labels, on="node").groupBy("group").agg(F.min("component").alias("gmin"))
         node_min = edges.join(group_min, on="group").groupBy("node").agg(F.min("gmin").alias("nmin"))
-        updated = (
-            labels.join(node_min, on="node", how="left")
-            .select("node", F.least("component", F.coalesce("nmin", "component")).alias("component"),
-                    (F.col("nmin") < F.col("component")).alias("__changed"))
-            .checkpoint()
+        spread = labels.join(node_min, on="node", how="left").select(
+            "node", F.least("component", F.coalesce("nmin", "component")).alias("component")
+        )
+        parent = spread.select(F.col("node").alias("__l"), F.col("component").alias("__ll"))
+        jumped = spread.join(parent, spread["component"] == parent["__l"], "left").select(
+            "node", F.least("component", F.coalesce("__ll", "component")).alias("component")
+        )
+        updated = jumped.join(labels.withColumnRenamed("component", "__old"), on="node").select(
+            "node", "component", (F.col("component") < F.col("__old")).alias("__changed")
         )
+        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         changed = updated.where(F.col("__changed")).limit(1).count()
-        labels = updated.drop("__changed")
+        if held is not None:
+            held.unpersist()
+        held, labels = updated, updated.drop("__changed")
         if changed == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

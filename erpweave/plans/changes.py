@@ -126,36 +126,30 @@ def finish_date_as_of_completion(product: DataFrame, cdpos: DataFrame) -> DataFr
     the item finished, i.e. the newest basic-finish change dated (UTC) on or before the finish
     date, ties to the greatest change number; null when there is none.
 
-    An as-of join without pairing rows: distinct (object, finish date) probes and the candidate
-    changes are stacked and ordered per object; each probe takes the last change before it.
-    The result is then joined back to the product rows on (object, finish date).
+    An as-of join without pairing rows. Changes are first reduced to the last one per object
+    and UTC day (a grouped aggregate, combined on the map side), and probes to distinct
+    (object, finish date) pairs, so the per-object ordering sees at most one row per calendar
+    day and side however many changes an object has. Each probe then takes the last day's value
+    before it, and the result is joined back to the product rows on (object, finish date).
     """
     finished = product.where(
         F.col("order_finish_timestamp").isNotNull() & F.col("object_number").isNotNull()
     ).withColumn("finish_date", utc_date("order_finish_timestamp"))
-    probes = finished.select(F.col("object_number").alias("OBJNR"), "finish_date").distinct()
-    changes = basic_finish_changes(cdpos).select(
-        "OBJNR", utc_date("CHANGED_AT").alias("__date"), "CHANGED_AT", "CHANGENR", "VALUE_NEW"
-    )
-    stacked = changes.select(
-        "OBJNR", "__date", F.lit(0).alias("__probe"), "CHANGED_AT", "CHANGENR",
-        F.struct(F.col("VALUE_NEW").alias("v")).alias("__val"),
-        F.lit(None).cast("date").alias("finish_date"),
-    ).unionByName(
-        probes.select(
-            "OBJNR", F.col("finish_date").alias("__date"), F.lit(1).alias("__probe"),
-            F.lit(None).cast("timestamp").alias("CHANGED_AT"), F.lit(None).cast("string").alias("CHANGENR"),
-            F.lit(None).cast("struct<v:string>").alias("__val"), "finish_date",
-        )
+    probes = finished.select(F.col("object_number").alias("OBJNR"), F.col("finish_date").alias("__date")).distinct()
+    daily = (
+        basic_finish_changes(cdpos)
+        .groupBy("OBJNR", utc_date("CHANGED_AT").alias("__date"))
+        .agg(_latest("VALUE_NEW").alias("__value"))
     )
-    w = Window.partitionBy("OBJNR").orderBy("__date", "__probe", "CHANGED_AT", "CHANGENR").rowsBetween(
-        Window.unboundedPreceding, 0
+    stacked = daily.select("OBJNR", "__date", F.lit(0).alias("__probe"), F.struct(F.col("__value").alias("v")).alias("__val")).unionByName(
+        probes.select("OBJNR", "__date", F.lit(1).alias("__probe"), F.lit(None).cast("struct<v:string>").alias("__val"))
     )
+    w = Window.partitionBy("OBJNR").orderBy("__date", "__probe").rowsBetween(Window.unboundedPreceding, 0)
     asof = (
         stacked.withColumn("__in_force", F.last("__val", ignorenulls=True).over(w))
         .where(F.col("__probe") == 1)
         .select(
-            F.col("OBJNR").alias("object_number"), "finish_date",
+            F.col("OBJNR").alias("object_number"), F.col("__date").alias("finish_date"),
             F.col("__in_force.v").alias("planned_finish_at_completion"),
         )
     )

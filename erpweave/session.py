@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,12 +38,21 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables: ``spark.checkpoint.dir``.
 
     Jobs that write working tables (merge targets, stream checkpoints, published files) put
-    them under this folder, which every executor can reach.
+    them under this folder, which every executor can reach. Only a local-mode session without
+    the setting gets a folder of its own.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    return folder
+    sc = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if folder:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(folder)
+        return folder
+    if sc.master.startswith("local"):
+        # a single-machine session has no cluster folder; its own disk is shared by all tasks
+        folder = tempfile.mkdtemp(prefix="erpweave-")
+        sc.setCheckpointDir(folder)
+        return folder
+    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
