@@ -398,23 +398,22 @@ def order_changes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-changes"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.order_changes_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
-    return merge.read_target(spark, target).select("TABNAME", "FNAME", "changes", "last_change_at")
+    counts = stream_changes.current_counts(spark, target, ["TABNAME", "FNAME"])
+    return counts.select("TABNAME", "FNAME", "changes", "last_change_at")
 
 
 def changes_daily_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "changes-daily"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.changes_daily_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
-    return stream_changes.daily_counts(merge.read_target(spark, target))
+    return stream_changes.daily_counts(stream_changes.current_counts(spark, target, ["day", "TABNAME", "OBJNR"]))
 
 
 def latest_field_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "latest-field-values"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.latest_field_values(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
-    return merge.read_target(spark, target).select(
-        *stream_changes.FIELD_KEY, "CHANGENR", "CHNGIND", "VALUE_NEW", "CHANGED_AT"
-    )
+    return stream_changes.latest_values(spark, target)
 
 
 def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -93,3 +93,52 @@ def merge_into(
     )
     commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
     return version
+
+
+# ---------------------------------------------------------------- append-only keyed logs
+#
+# A streaming job that keeps changing values per key writes each micro-batch as its own
+# folder under ``deltas/`` and then appends a commit row naming it; nothing already written is
+# rewritten, so a micro-batch costs only its own rows. Readers take, per key, the newest row over
+# all committed folders. A replayed micro-batch writes a new folder with the same rows, which the
+# newest-row rule collapses, so replays neither lose nor double anything.
+
+
+def append_batch(spark: SparkSession, rows: DataFrame, target: str, version: int) -> None:
+    """Commit ``rows`` as the micro-batch ``version`` of the keyed log at ``target``."""
+    folder = f"v{version:012d}-{uuid.uuid4().hex[:8]}"
+    rows.withColumn("__version", F.lit(version).cast("long")).write.mode("errorifexists").parquet(
+        os.path.join(target, "deltas", folder)
+    )
+    commit = spark.createDataFrame(
+        [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMITS
+    )
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
+
+
+def read_log(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every committed row of the log, with its micro-batch in ``__version``."""
+    commits = _commits(spark, target)
+    if commits is None:
+        return None
+    folders = [r[0] for r in commits.select("snapshot").distinct().collect()]
+    if not folders:
+        return None
+    return spark.read.parquet(*[os.path.join(target, "deltas", f) for f in sorted(folders)])
+
+
+def read_latest(
+    spark: SparkSession, target: str, keys: Sequence[str], newest_by: Sequence[str] = ("__version",)
+) -> DataFrame | None:
+    """One row per key of the log: the row greatest by ``newest_by`` (then by its values).
+
+    Resolved with a grouped ``max`` over a struct, which combines partially on the map side.
+    """
+    log = read_log(spark, target)
+    if log is None:
+        return None
+    values = [c for c in log.columns if c not in keys and c not in newest_by and c != "__version"]
+    order = [c for c in newest_by if c != "__version"] + ["__version"] + values
+    best = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias("__best")
+    out = log.groupBy(*keys).agg(best)
+    return out.select(*keys, *[F.col(f"__best.o{order.index(c)}").alias(c) for c in values + [c for c in newest_by if c != "__version"]])

@@ -2,8 +2,8 @@
 
 Each job reads change documents as a file stream (files in arrival order), keeps its progress
 in a checkpoint folder and writes to an exactly-once sink: the file sink's commit log for
-append-only outputs, or keyed upserts of the changed groups into a committed snapshot table for
-aggregates. A job stopped at any point and started again with the same checkpoint neither loses
+append-only outputs, or, for values that change per key, an append-only keyed log where each
+micro-batch commits only its own rows and readers take the newest row per key. A job stopped at any point and started again with the same checkpoint neither loses
 nor doubles rows.
 
 Exact results over rows that may arrive arbitrarily late need state for every group ever seen;
@@ -49,20 +49,15 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
-def _upsert_batches(
-    spark: SparkSession, target: str, keys: Sequence[str], prepare: Callable[[DataFrame], DataFrame] | None = None
+def _log_batches(
+    spark: SparkSession, target: str, prepare: Callable[[DataFrame], DataFrame] | None = None
 ) -> Callable[[DataFrame, int], None]:
-    """A micro-batch handler that upserts the batch's rows into ``target`` by ``keys``.
-
-    Replaying a batch after a failure upserts the same rows again, which leaves the target as
-    it was, so the sink is idempotent."""
+    """A micro-batch handler that commits the batch's rows to the append-only keyed log at
+    ``target``; only the batch's own rows are written. Readers resolve the newest row per key
+    (``merge.read_latest``), so a replayed batch changes nothing."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            merge.merge_into(spark, prepare(batch) if prepare else batch, target, keys)
-        finally:
-            batch.unpersist()
+        merge.append_batch(spark, prepare(batch) if prepare else batch, target, batch_id)
 
     return handle
 
@@ -97,7 +92,7 @@ def order_changes_stream(
         .groupBy("TABNAME", "FNAME")
         .agg(F.count(F.lit(1)).alias("changes"), F.max("CHANGED_AT").alias("last_change_at"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_upsert_batches(spark, target, ["TABNAME", "FNAME"]))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
@@ -113,9 +108,7 @@ def changes_daily_stream(
         .groupBy(utc_date("CHANGED_AT").alias("day"), "TABNAME", "OBJNR")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(
-        _upsert_batches(spark, target, ["day", "TABNAME", "OBJNR"])
-    )
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
@@ -163,27 +156,28 @@ def latest_field_values(
 ) -> StreamingQuery:
     """The latest change of every changed field, by change time then change number.
 
-    The keyed target is the state: each micro-batch takes its newest change per key, meets the
-    stored rows of the same keys, keeps the newer of the two and upserts those keys. A late,
-    older row therefore never replaces a newer one, and replaying a batch changes nothing."""
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            latest = _newest_per_field(batch)
-            current = merge.read_target(spark, target, latest.schema)
-            if current is not None:
-                touched = current.join(latest.select(*FIELD_KEY), on=list(FIELD_KEY), how="left_semi")
-                latest = _newest_per_field(touched.unionByName(latest))
-            merge.merge_into(spark, latest, target, FIELD_KEY)
-        finally:
-            batch.unpersist()
-
+    Each micro-batch commits its newest change per key to the keyed log; ``latest_values``
+    resolves the newest per key over all batches by change time and number, so a late, older
+    row never replaces a newer one and a replayed batch changes nothing. No state is kept in
+    the stream and no earlier batch is rewritten."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(handle)
+    writer = stream.writeStream.foreachBatch(_log_batches(spark, target, _newest_per_field))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
+def latest_values(spark: SparkSession, target: str) -> DataFrame | None:
+    """The latest-value table: newest change per field over every committed batch."""
+    latest = merge.read_latest(spark, target, FIELD_KEY, newest_by=("CHANGED_AT", "CHANGENR"))
+    if latest is None:
+        return None
+    return latest.select(*FIELD_KEY, "CHANGENR", "CHNGIND", "VALUE_NEW", "CHANGED_AT")
+
+
+def current_counts(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame | None:
+    """Current value of every group an update-mode aggregate has emitted: its newest row."""
+    return merge.read_latest(spark, target, keys)
+
+
 def stream_folders(root: str) -> tuple[str, str]:
     """(output, checkpoint) folders of one streaming job under ``root``."""
     return os.path.join(root, "output"), os.path.join(root, "checkpoint")

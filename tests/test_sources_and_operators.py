@@ -113,3 +113,14 @@ def test_csv_sink_round_trip_and_single_file(spark):
     assert len([f for f in os.listdir(folder) if f.endswith(".csv")]) == 1
     back = sinks.read_csv_product(spark, folder, df.schema)
     assert tuple(back.first()) == (" a ", "", None, 1.5)
+
+
+def test_keyed_log_resolves_newest_and_ignores_replays_and_uncommitted(spark):
+    target = os.path.join(scratch(), "log")
+    schema = "k string, v long"
+    merge.append_batch(spark, spark.createDataFrame([("a", 1), ("b", 1)], schema), target, 0)
+    merge.append_batch(spark, spark.createDataFrame([("a", 2)], schema), target, 1)
+    merge.append_batch(spark, spark.createDataFrame([("a", 2)], schema), target, 1)
+    spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(target, "deltas", "v000000000002-partial"))
+    got = {r.k: r.v for r in merge.read_latest(spark, target, ["k"]).collect()}
+    assert got == {"a": 2, "b": 1}

@@ -10,7 +10,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from erpweave.operators import merge
 from erpweave.operators.setops import multiset_difference
 from erpweave.streaming import changes as sc
 
@@ -71,10 +70,10 @@ def test_field_counts_and_latest_values_after_restart(spark, folders):
     sc.order_changes_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"])
     sc.latest_field_values(spark, folders["source"], schema, folders["out"] + "-latest", folders["ckpt"] + "-latest")
 
-    counts = {(r.TABNAME, r.FNAME): r.changes for r in merge.read_target(spark, folders["out"]).collect()}
+    counts = {(r.TABNAME, r.FNAME): r.changes for r in sc.current_counts(spark, folders["out"], ["TABNAME", "FNAME"]).collect()}
     assert counts == {("AFKO", "GLTRP"): 3, ("AFPO", "PSMNG"): 2}
 
-    latest = {r.OBJNR: (r.CHANGENR, r.VALUE_NEW) for r in merge.read_target(spark, folders["out"] + "-latest").collect()}
+    latest = {r.OBJNR: (r.CHANGENR, r.VALUE_NEW) for r in sc.latest_values(spark, folders["out"] + "-latest").collect()}
     # the late, older insert of OR1 does not replace the newer change; the deletion wins for OR2
     assert latest == {"OR1": ("0002", "2024-03-12"), "OR2": ("0004", None)}
 
@@ -85,7 +84,8 @@ def test_daily_counts_count_late_rows_in_their_day(spark, folders):
     sc.changes_daily_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"])
     deliver(spark, folders["source"], SECOND)
     sc.changes_daily_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"])
-    got = {(r.day, r.TABNAME): (r.rows, r.objects) for r in sc.daily_counts(merge.read_target(spark, folders["out"])).collect()}
+    per_object = sc.current_counts(spark, folders["out"], ["day", "TABNAME", "OBJNR"])
+    got = {(r.day, r.TABNAME): (r.rows, r.objects) for r in sc.daily_counts(per_object).collect()}
     assert got == {
         (dt.date(2024, 3, 1), "AFKO"): (1, 1),
         (dt.date(2024, 3, 5), "AFKO"): (1, 1),
