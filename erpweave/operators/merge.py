@@ -116,15 +116,25 @@ def append_batch(spark: SparkSession, rows: DataFrame, target: str, version: int
     commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
 
 
-def read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    """Every committed row of the log, with its micro-batch in ``__version``."""
+def _live_folders(spark: SparkSession, target: str) -> list[str]:
+    """Committed folders a reader needs: the latest compaction and the batches after it."""
     commits = _commits(spark, target)
     if commits is None:
-        return None
-    folders = [r[0] for r in commits.select("snapshot").distinct().collect()]
+        return []
+    rows = commits.select("version", "snapshot").distinct().collect()
+    compactions = [(v, f) for v, f in rows if f.startswith("c")]
+    if not compactions:
+        return sorted(f for _, f in rows)
+    base_version, base = max(compactions)
+    return [base] + sorted(f for v, f in rows if not f.startswith("c") and v > base_version)
+
+
+def read_log(spark: SparkSession, target: str) -> DataFrame | None:
+    """Every live committed row of the log, with its micro-batch in ``__version``."""
+    folders = _live_folders(spark, target)
     if not folders:
         return None
-    return spark.read.parquet(*[os.path.join(target, "deltas", f) for f in sorted(folders)])
+    return spark.read.parquet(*[os.path.join(target, "deltas", f) for f in folders])
 
 
 def read_latest(
@@ -142,3 +152,25 @@ def read_latest(
     best = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias("__best")
     out = log.groupBy(*keys).agg(best)
     return out.select(*keys, *[F.col(f"__best.o{order.index(c)}").alias(c) for c in values + [c for c in newest_by if c != "__version"]])
+
+
+def compact_log(
+    spark: SparkSession, target: str, keys: Sequence[str], newest_by: Sequence[str] = ("__version",)
+) -> int | None:
+    """Fold the live part of the log into one folder holding the newest row per key, and commit
+    it as a compaction; later readers start from it. Earlier folders are left in place (they
+    are no longer read). Returns the version the compaction covers, or None for an empty log."""
+    log = read_log(spark, target)
+    if log is None:
+        return None
+    version = log.agg(F.max("__version")).first()[0]
+    latest = read_latest(spark, target, keys, newest_by)
+    folder = f"c{version:012d}-{uuid.uuid4().hex[:8]}"
+    latest.withColumn("__version", F.lit(version).cast("long")).write.mode("errorifexists").parquet(
+        os.path.join(target, "deltas", folder)
+    )
+    commit = spark.createDataFrame(
+        [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMITS
+    )
+    commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
+    return version

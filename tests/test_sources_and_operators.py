@@ -124,3 +124,15 @@ def test_keyed_log_resolves_newest_and_ignores_replays_and_uncommitted(spark):
     spark.createDataFrame([("a", 99)], schema).write.parquet(os.path.join(target, "deltas", "v000000000002-partial"))
     got = {r.k: r.v for r in merge.read_latest(spark, target, ["k"]).collect()}
     assert got == {"a": 2, "b": 1}
+
+
+def test_compacted_log_reads_the_same(spark):
+    target = os.path.join(scratch(), "log")
+    schema = "k string, v long"
+    merge.append_batch(spark, spark.createDataFrame([("a", 1), ("b", 1)], schema), target, 0)
+    merge.append_batch(spark, spark.createDataFrame([("a", 2)], schema), target, 1)
+    assert merge.compact_log(spark, target, ["k"]) == 1
+    merge.append_batch(spark, spark.createDataFrame([("b", 5), ("c", 1)], schema), target, 2)
+    got = {r.k: r.v for r in merge.read_latest(spark, target, ["k"]).collect()}
+    assert got == {"a": 2, "b": 5, "c": 1}
+    assert merge.read_log(spark, target).count() == 4
