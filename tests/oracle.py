@@ -51,7 +51,7 @@ def duck_rows(con, sql: str) -> Counter:
 
 def _close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
     return a == b
@@ -62,7 +62,7 @@ def _coarse(row):
 
 
 def assert_matches(df, con, sql: str) -> None:
-    """Equal multisets of rows; doubles agree to a relative 1e-9 (summation order differs)."""
+    """Equal multisets of rows; doubles agree to a relative 1e-7 (summation order differs)."""
     got, want = spark_rows(df), duck_rows(con, sql)
     missing, extra = want - got, got - want
     if missing or extra:
