@@ -439,3 +439,11 @@ def late_delivery_classifier_job(spark: SparkSession, data_dir: str) -> DataFram
 
 def finish_deviation_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.finish_deviation_regression(_item_examples(spark, data_dir))
+
+
+def open_items_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.open_items_aging(_order_product(spark, data_dir), REPORTING_DATE)
+
+
+def plant_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return delivery.plant_weekly_load(read_table(spark, data_dir, "afpo"))

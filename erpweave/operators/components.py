@@ -46,7 +46,8 @@ def connected_components(
             "node", "component", (F.col("component") < F.col("__old")).alias("__changed")
         )
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
-        changed = updated.where(F.col("__changed")).limit(1).count()
+        # a full pass: it also fills the cache that the next round reads
+        changed = updated.where(F.col("__changed")).count()
         if held is not None:
             held.unpersist()
         held, labels = updated, updated.drop("__changed")

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from erpweave.functions.parsing import normalize_text, utc_date, utc_month
+from erpweave.functions.parsing import normalize_text, parse_decimal, parse_iso_date, utc_date, utc_month
 from erpweave.functions.rules import LATE_BUCKETS, MAKE_TO_ORDER
 
 
@@ -250,3 +250,42 @@ def key_collision_check(product: DataFrame) -> DataFrame:
         .agg(F.count_distinct(parts).alias("combinations"), F.count(F.lit(1)).alias("rows"))
         .where(F.col("combinations") > 1)
     )
+
+
+# Age buckets of open items, as (label, lowest age in days, highest age in days or None).
+AGE_BUCKETS = (
+    ("age_0_30", 0, 30),
+    ("age_31_90", 31, 90),
+    ("age_91_180", 91, 180),
+    ("age_181_365", 181, 365),
+    ("age_over_365", 366, None),
+)
+
+
+def open_items_aging(product: DataFrame, as_of: dt.date | str) -> DataFrame:
+    """Open items per plant by age since creation as of ``as_of``, one column per age bucket,
+    plus items whose creation date is unknown; items created after ``as_of`` are not open yet."""
+    ref = F.lit(str(as_of)).cast("date")
+    open_rows = product.where(F.col("order_item_number").isNotNull() & F.col("order_finish_timestamp").isNull())
+    age = F.datediff(ref, F.col("creation_date"))
+    open_rows = open_rows.where(F.col("creation_date").isNull() | (age >= 0))
+    cols = []
+    for label, low, high in AGE_BUCKETS:
+        cond = age >= low if high is None else age.between(low, high)
+        cols.append(_count_if(cond).alias(label))
+    return open_rows.groupBy("plant").agg(
+        F.count(F.lit(1)).alias("open_items"), *cols, _count_if(F.col("creation_date").isNull()).alias("age_unknown")
+    )
+
+
+def plant_weekly_load(afpo: DataFrame) -> DataFrame:
+    """Planned and received quantity per plant, unit and week (Monday) of planned finish, over
+    distinct order items (client, order, item); quantities that are not plain decimal numbers
+    count as missing."""
+    items = afpo.dropDuplicates(["MANDT", "AUFNR", "POSNR"])
+    week = F.date_trunc("week", parse_iso_date("DGLTP")).cast("date")
+    return items.groupBy(F.col("DWERK").alias("plant"), F.col("MEINS").alias("unit"), week.alias("week_start")).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum(parse_decimal("PSMNG")).alias("planned_qty"),
+        F.sum(parse_decimal("WEMNG")).alias("received_qty"),
+    )
