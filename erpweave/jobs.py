@@ -447,3 +447,7 @@ def open_items_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plant_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.plant_weekly_load(read_table(spark, data_dir, "afpo"))
+
+
+def reschedule_impact_on_otd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.reschedule_impact_on_otd(_order_product(spark, data_dir), read_table(spark, data_dir, "cdpos"))

@@ -156,3 +156,18 @@ def finish_date_as_of_completion(product: DataFrame, cdpos: DataFrame) -> DataFr
     return finished.join(asof, on=["object_number", "finish_date"], how="left").select(
         "primary_key_inter", "order_number", "order_item_number", "finish_date", "planned_finish_at_completion"
     )
+
+
+def reschedule_impact_on_otd(product: DataFrame, cdpos: DataFrame) -> DataFrame:
+    """On-time rate of delivered items whose order's basic finish date was changed at least once,
+    against items of orders never rescheduled. The rescheduled objects are a distinct key set,
+    so the lookup is a join on distinct keys, not on change rows."""
+    rescheduled = basic_finish_changes(cdpos).select(F.col("OBJNR").alias("object_number")).distinct()
+    marked = product.where(F.col("on_time_flag").isNotNull()).join(
+        rescheduled.withColumn("__hit", F.lit(True)), on="object_number", how="left"
+    )
+    return (
+        marked.groupBy(F.coalesce(F.col("__hit"), F.lit(False)).alias("rescheduled"))
+        .agg(F.count(F.lit(1)).alias("items"), F.count_if(F.col("on_time_flag") == "1").alias("on_time"))
+        .withColumn("on_time_rate", F.col("on_time") / F.col("items"))
+    )
