@@ -106,3 +106,15 @@ def test_watermark_discards_rows_that_arrive_too_late(spark, folders):
     assert t(1, 1) not in hours
     assert t(5, 10) in hours and t(20, 1) in hours
     assert spark.read.parquet(folders["out"]).where(F.col("changes") <= 0).count() == 0
+
+
+def test_dedup_with_a_horizon_drops_rows_older_than_the_watermark(spark, folders):
+    schema = all_rows(spark).schema
+    deliver(spark, folders["source"], FIRST)
+    sc.change_dedup_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"], horizon="1 day")
+    deliver(spark, folders["source"], SECOND)
+    sc.change_dedup_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"], horizon="1 day")
+    got = spark.read.schema(schema).parquet(folders["out"])
+    # the repeat within the horizon is kept once; the insert dated days behind the watermark is dropped
+    expected = all_rows(spark).distinct().where(F.col("CHANGENR") != "0000")
+    assert multiset_difference(got, expected).count() == 0
