@@ -219,63 +219,63 @@ def date_format_anomalies(tables: Mapping[str, DataFrame], fields=ORDER_DATE_FIE
     return reduce(DataFrame.unionByName, parts)
 
 
-def _profile_one(table: str, df: DataFrame, approximate: bool, rsd: float) -> DataFrame:
-    fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        aggs.append(F.count(c).alias(f"nn{i}"))
-        if approximate:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"nd{i}"))
-        if isinstance(f.dataType, StringType):
-            aggs.append(F.max(F.char_length(c)).alias(f"ml{i}"))
-        else:
-            aggs.append(F.lit(None).cast("int").alias(f"ml{i}"))
-    entries = F.explode(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(f.name).alias("column_name"),
-                    F.col(f"nn{i}").cast("long").alias("non_null"),
-                    (F.col(f"nd{i}") if approximate else F.lit(None)).cast("long").alias("distinct"),
-                    F.col(f"ml{i}").cast("int").alias("max_length"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        )
-    ).alias("e")
-    stats = df.agg(*aggs).select(F.col("__rows").cast("long").alias("row_count"), entries).select(
-        "row_count", "e.*"
-    )
-    if approximate:
-        return stats.withColumn("table_name", F.lit(table))
-    # exact distinct counts: one (column, value) pair per non-null value, deduplicated with
-    # map-side partial aggregation, then counted per column
-    pairs = df.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"`{f.name}`").cast("string").alias("value")) for f in fields])
-        ).alias("p")
-    ).select("p.column_name", "p.value").where(F.col("value").isNotNull())
-    distinct = pairs.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("__nd"))
-    return (
-        stats.drop("distinct")
-        .join(distinct, on="column_name", how="left")
-        .select(
-            F.lit(table).alias("table_name"), "column_name", "row_count", "non_null",
-            F.coalesce(F.col("__nd"), F.lit(0)).cast("long").alias("distinct"), "max_length",
+def _column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One (table, column, value) row per cell of every table, values as text, plus one row
+    with a null column name per table row, which counts the rows."""
+    parts = []
+    for table, df in tables.items():
+        cells = [F.struct(F.lit(f.name).alias("c"), F.col(f"`{f.name}`").cast("string").alias("v")) for f in df.schema.fields]
+        marker = F.struct(F.lit(None).cast("string").alias("c"), F.lit(None).cast("string").alias("v"))
+        parts.append(
+            df.select(F.lit(table).alias("t"), F.explode(F.array(*cells, marker)).alias("x")).select("t", "x.c", "x.v")
         )
-    )
+    return reduce(DataFrame.unionByName, parts)
 
 
 def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, rsd: float = 0.01) -> DataFrame:
     """Per table and column: rows, non-null values, distinct non-null values (exact, or a
     HyperLogLog estimate with relative standard deviation ``rsd``) and, for text columns, the
-    longest value in characters. Counts and lengths come from one aggregate pass per table;
-    exact distinct counts from deduplicated (column, value) pairs."""
-    out = reduce(
-        DataFrame.unionByName,
-        [_profile_one(t, df, approximate, rsd).select("table_name", "column_name", "row_count", "non_null", "distinct", "max_length")
-         for t, df in tables.items()],
+    longest value in characters.
+
+    All tables feed one stream of (table, column, value) cells. The exact profile first counts
+    each distinct value per column (combined on the map side, so a value repeated in a large
+    share of the rows is reduced before the exchange), then sums per column; the approximate one
+    merges HyperLogLog sketches per column. The list of columns comes from the schemas, so a
+    column that is entirely null still gets its row.
+    """
+    spark = next(iter(tables.values())).sparkSession
+    cells = _column_values(tables)
+    if approximate:
+        stats = cells.groupBy("t", "c").agg(
+            F.count(F.lit(1)).alias("__cells"),
+            F.count("v").alias("non_null"),
+            F.approx_count_distinct("v", rsd).alias("distinct"),
+            F.max(F.char_length("v")).alias("__len"),
+        )
+    else:
+        per_value = cells.groupBy("t", "c", "v").agg(F.count(F.lit(1)).alias("n"))
+        stats = per_value.groupBy("t", "c").agg(
+            F.sum("n").alias("__cells"),
+            F.coalesce(F.sum(F.when(F.col("v").isNotNull(), F.col("n"))), F.lit(0)).alias("non_null"),
+            F.count("v").alias("distinct"),
+            F.max(F.char_length("v")).alias("__len"),
+        )
+    rows = stats.where(F.col("c").isNull()).select("t", F.col("__cells").cast("long").alias("row_count"))
+    layout = spark.createDataFrame(
+        [(t, f.name, isinstance(f.dataType, StringType)) for t, df in tables.items() for f in df.schema.fields],
+        "t string, c string, is_text boolean",
+    )
+    out = (
+        layout.join(rows, on="t", how="left")
+        .join(stats.where(F.col("c").isNotNull()), on=["t", "c"], how="left")
+        .select(
+            F.col("t").alias("table_name"),
+            F.col("c").alias("column_name"),
+            F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
+            F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
+            F.when(F.col("is_text"), F.col("__len")).cast("int").alias("max_length"),
+        )
     )
     if approximate:
         return out.select("table_name", "column_name", "row_count", "non_null", F.col("distinct").alias("approx_distinct"))
