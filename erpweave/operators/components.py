@@ -36,14 +36,15 @@ def connected_components(
         group_min = edges.join(labels, on="node").groupBy("group").agg(F.min("component").alias("gmin"))
         node_min = edges.join(group_min, on="group").groupBy("node").agg(F.min("gmin").alias("nmin"))
         spread = labels.join(node_min, on="node", how="left").select(
-            "node", F.least("component", F.coalesce("nmin", "component")).alias("component")
+            "node",
+            F.col("component").alias("__old"),
+            F.least("component", F.coalesce("nmin", "component")).alias("__new"),
         )
-        parent = spread.select(F.col("node").alias("__l"), F.col("component").alias("__ll"))
-        jumped = spread.join(parent, spread["component"] == parent["__l"], "left").select(
-            "node", F.least("component", F.coalesce("__ll", "component")).alias("component")
-        )
-        updated = jumped.join(labels.withColumnRenamed("component", "__old"), on="node").select(
-            "node", "component", (F.col("component") < F.col("__old")).alias("__changed")
+        parent = spread.select(F.col("node").alias("__l"), F.col("__new").alias("__ll"))
+        updated = spread.join(parent, spread["__new"] == parent["__l"], "left").select(
+            "node",
+            F.least("__new", F.coalesce("__ll", "__new")).alias("component"),
+            (F.least("__new", F.coalesce("__ll", "__new")) < F.col("__old")).alias("__changed"),
         )
         updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
         # a full pass: it also fills the cache that the next round reads
