@@ -25,3 +25,18 @@ def test_scans_are_pruned_and_filters_pushed(spark, small_dir):
     lm = plan_text(jobs.local_material_job(spark, small_dir))
     assert "PushedFilters: [IsNull(LVORM)" in lm
     assert "LBKUM" not in lm and "MMSTA" not in lm
+
+
+def test_survivor_steps_reduce_before_the_exchange(spark, small_dir):
+    lm = plan_text(jobs.local_material_job(spark, small_dir))
+    assert "partial_min" in lm and "partial_count" in lm
+    valuation = plan_text(jobs.stage_material_valuation_job(spark, small_dir))
+    assert "WindowGroupLimit" in valuation
+    sample = plan_text(jobs.stratified_order_sample_job(spark, small_dir))
+    assert "WindowGroupLimit" in sample
+
+
+def test_existence_checks_are_semi_or_anti_joins(spark, small_dir):
+    for name in ("orphan_order_items", "orders_without_items", "plant_materials_without_valuation"):
+        text = plan_text(getattr(jobs, f"{name}_job")(spark, small_dir))
+        assert "LeftAnti" in text, name
