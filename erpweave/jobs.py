@@ -339,7 +339,8 @@ def extract_to_columnar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in ("marc", "afko"):
         raw = read_table(spark, data_dir, name)
-        folder = sinks.write_partitioned(raw, f"{root}/{name}", ["SOURCE_SYSTEM_ERP"])
+        # the folder is this run's own; overwrite is what a rerun into it would do
+        folder = sinks.write_partitioned(raw, f"{root}/{name}", ["SOURCE_SYSTEM_ERP"], mode="overwrite")
         back = sinks.read_partitioned(spark, folder, raw.schema)
         parts.append(
             back.groupBy(F.col("SOURCE_SYSTEM_ERP").alias("source_system_erp"))
