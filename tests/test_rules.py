@@ -187,3 +187,18 @@ def test_bucket_option(spark, by_days_late):
     df = spark.createDataFrame([(7.0,), (-7.0,), (None,)], "d double")
     got = [r.b for r in df.select(late_delivery_bucket(F.col("d"), by_days_late).alias("b")).collect()]
     assert got == (["On-Time", "Moderately Late", None] if by_days_late else ["Moderately Late", "On-Time", "Severely Late"])
+
+
+def test_key_collisions_from_skipped_nulls_and_unescaped_separators(spark):
+    from erpweave.plans.delivery import key_collision_check
+
+    afko = [("O1_2", "100", None, None, None, "S1"), ("O1", "100", None, None, None, "S1"), ("O3", "100", None, None, None, "S1")]
+    afpo = [
+        ("O1_2", "0001", "100", None, "M1", None, None),  # key O1_2_0001
+        ("O1", "2_0001", "100", None, "M1", None, None),  # key O1_2_0001 as well
+        ("O3", "0001", "100", "P1", "M1", None, None),
+        ("O3", "0001", "100", "P1", "M1", None, None),  # an exact repeat is not a collision
+    ]
+    product = order_product(spark, afko, afpo, [], [])
+    got = {r.primary_key_intra: (r.combinations, r.rows) for r in key_collision_check(product).collect()}
+    assert got == {"O1_2_0001": (2, 2)}
