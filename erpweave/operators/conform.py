@@ -94,15 +94,18 @@ def harmonize(
     schema: StructType,
     renames: Mapping[str, str] | None = None,
     constants: Mapping[str, object] | None = None,
+    derived: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Map a joined product onto ``schema`` in one projection.
 
     Columns are first renamed by ``renames``; ``constants`` fill columns with literal values
-    (such as the system label). Every schema column is then taken from the renamed input and
-    cast to its type, or filled with a typed null when absent, in schema order.
+    (such as the system label) and ``derived`` with expressions over the input columns. Every
+    other schema column is taken from the renamed input and cast to its type, or filled with a
+    typed null when absent, in schema order.
     """
     renames = dict(renames or {})
     constants = dict(constants or {})
+    derived = dict(derived or {})
     by_target: dict[str, str] = {}
     for f in df.schema.fields:
         target = renames.get(f.name, f.name)
@@ -113,6 +116,9 @@ def harmonize(
         if field.name in constants:
             cols.append(F.lit(constants[field.name]).cast(field.dataType).alias(field.name))
             continue
+        if field.name in derived:
+            cols.append(derived[field.name].cast(field.dataType).alias(field.name))
+            continue
         src = by_target.get(field.name.lower())
         if src is None:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))

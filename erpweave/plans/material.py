@@ -69,18 +69,15 @@ def enrich_local_material(joined: DataFrame, system_name: str = DEFAULT_SYSTEM)
     """Derive labels and keys, map onto the shared schema, then keep one row per system,
     material and plant with ``no_of_duplicates``, the number of joined rows it stood for.
     The survivor is the least row by the product columns in order, nulls last."""
-    derived = joined.withColumns(
-        {
-            "mtl_plant_emd": rules.joined_key("-", "WERKS", "NAME1"),
-            "global_mtl_id": rules.global_material_id("MATNR", "global_material_number"),
-            "primary_key_intra": rules.joined_key("-", "MATNR", "WERKS"),
-            "primary_key_inter": rules.joined_key("-", "SOURCE_SYSTEM_ERP", "MATNR", "WERKS"),
-        }
-    )
-    product = harmonize(derived, PRODUCT_SCHEMA, MATERIAL_RENAMES, {"system_name": system_name})
+    derived = {
+        "mtl_plant_emd": rules.joined_key("-", "WERKS", "NAME1"),
+        "global_mtl_id": rules.global_material_id("MATNR", "global_material_number"),
+        "primary_key_intra": rules.joined_key("-", "MATNR", "WERKS"),
+        "primary_key_inter": rules.joined_key("-", "SOURCE_SYSTEM_ERP", "MATNR", "WERKS"),
+    }
+    product = harmonize(joined, PRODUCT_SCHEMA, MATERIAL_RENAMES, {"system_name": system_name}, derived)
     order = [c for c in PRODUCT_SCHEMA.fieldNames() if c not in MATERIAL_KEY and c != "no_of_duplicates"]
-    collapsed = collapse_by_key(product, MATERIAL_KEY, order, "no_of_duplicates")
-    return collapsed.select(*PRODUCT_SCHEMA.fieldNames())
+    return collapse_by_key(product, MATERIAL_KEY, order, "no_of_duplicates")
 
 
 def local_material(
