@@ -424,7 +424,7 @@ def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFra
         spark, _stream_source(data_dir, "afpo"), t["afpo"].schema, t["afko"], t["aufk"], t["mara"],
         output, checkpoint, SYSTEM_LABEL, REPORTING_DATE,
     )
-    return spark.read.schema(PRODUCT_SCHEMA).parquet(output)
+    return stream_orders.enriched_items(spark, output)
 
 
 # ------------------------------------------------------------------ learning

@@ -123,14 +123,19 @@ def _live_folders(spark: SparkSession, target: str) -> list[str]:
         return []
     rows = commits.select("version", "snapshot").distinct().collect()
     compactions = [(v, f) for v, f in rows if f.startswith("c")]
-    if not compactions:
-        return sorted(f for _, f in rows)
-    base_version, base = max(compactions)
-    return [base] + sorted(f for v, f in rows if not f.startswith("c") and v > base_version)
+    base_version, base = max(compactions) if compactions else (-1, None)
+    # a replayed micro-batch is committed again under the same version with the same rows:
+    # one folder per version is read
+    per_version: dict[int, str] = {}
+    for v, f in sorted(rows):
+        if not f.startswith("c") and v > base_version:
+            per_version.setdefault(v, f)
+    return ([base] if base else []) + [per_version[v] for v in sorted(per_version)]
 
 
 def read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    """Every live committed row of the log, with its micro-batch in ``__version``."""
+    """Every live committed row of the log, with its micro-batch in ``__version``; an append-only
+    output reads as this, without the ``__version`` column."""
     folders = _live_folders(spark, target)
     if not folders:
         return None

@@ -3,7 +3,9 @@
 Order items arrive as a file stream; order headers, order master and materials are static
 lookups. Each arriving item meets its header (items without a header produce nothing, header
 rows without items are the batch product's business), then the order master and the valid
-material, and is appended in the shared schema through the exactly-once file sink.
+material. Each micro-batch first narrows the static tables to its own order and material keys
+(semi joins on distinct keys), so the large static tables are scanned but never exchanged as a
+whole, and commits its rows to an append-only log; a replayed micro-batch is read once.
 """
 
 from __future__ import annotations
@@ -11,9 +13,11 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from erpweave.operators import merge
 from erpweave.operators.conform import harmonize
 from erpweave.plans import orders, staging
 from erpweave.schema import ORDER_RENAMES, PRODUCT_SCHEMA
@@ -38,8 +42,34 @@ def order_items_stream_enrich(
     output: str, checkpoint: str, system_name: str = orders.DEFAULT_SYSTEM, as_of: dt.date | str | None = None,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Append the product rows of every arriving item to the Parquet table at ``output``."""
+    """Commit the product rows of every arriving item to the append-only log at ``output``
+    (read it with ``enriched_items``)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            orders_in_batch = batch.select("AUFNR").where(F.col("AUFNR").isNotNull()).distinct()
+            materials_in_batch = batch.select("MATNR").where(F.col("MATNR").isNotNull()).distinct()
+            rows = enrich_items(
+                batch,
+                afko.join(orders_in_batch, on="AUFNR", how="left_semi"),
+                aufk.join(orders_in_batch, on="AUFNR", how="left_semi"),
+                mara.join(materials_in_batch, on="MATNR", how="left_semi"),
+                system_name,
+                as_of,
+            )
+            merge.append_batch(spark, rows, output, batch_id)
+        finally:
+            batch.unpersist()
+
     items = read_stream(spark, source, schema, max_files_per_trigger)
-    enriched = enrich_items(items, afko, aufk, mara, system_name, as_of)
-    writer = enriched.writeStream.format("parquet").outputMode("append").option("path", output)
+    writer = items.writeStream.foreachBatch(handle)
     return _finish(_run(writer, checkpoint, available_now), available_now)
+
+
+def enriched_items(spark: SparkSession, output: str) -> DataFrame:
+    """The product rows committed so far by ``order_items_stream_enrich``."""
+    log = merge.read_log(spark, output)
+    if log is None:
+        return spark.createDataFrame([], PRODUCT_SCHEMA)
+    return log.select(*PRODUCT_SCHEMA.fieldNames())

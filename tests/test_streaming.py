@@ -118,3 +118,20 @@ def test_dedup_with_a_horizon_drops_rows_older_than_the_watermark(spark, folders
     # the repeat within the horizon is kept once; the insert dated days behind the watermark is dropped
     expected = all_rows(spark).distinct().where(F.col("CHANGENR") != "0000")
     assert multiset_difference(got, expected).count() == 0
+
+
+def test_item_enrichment_restart_equals_the_batch_result(spark, small_dir, folders):
+    from erpweave.sources.tables import read_table
+    from erpweave.streaming import orders as so
+
+    afpo = read_table(spark, small_dir, "afpo")
+    afko, aufk, mara = (read_table(spark, small_dir, n) for n in ("afko", "aufk", "mara"))
+    first, second = afpo.randomSplit([0.5, 0.5], seed=3)
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(folders["source"])
+        so.order_items_stream_enrich(
+            spark, folders["source"], afpo.schema, afko, aufk, mara, folders["out"], folders["ckpt"], "ERP1", "2024-12-15"
+        )
+    got = so.enriched_items(spark, folders["out"])
+    want = so.enrich_items(afpo, afko, aufk, mara, "ERP1", "2024-12-15")
+    assert multiset_difference(got, want.select(*got.columns)).count() == 0
