@@ -31,11 +31,13 @@ REPORTING_DATE = dt.date(2024, 12, 15)
 
 
 def local_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local-material product: one row per system, material and plant."""
     t = read_tables(spark, data_dir, MATERIAL_TABLES)
     return material.local_material(t["marc"], t["mara"], t["mbew"], t["t001w"], t["t001k"], t["t001"], SYSTEM_LABEL)
 
 
 def local_material_alt_global_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The local-material product with the alternative global number and repeated plant rows counted once."""
     t = read_tables(spark, data_dir, MATERIAL_TABLES)
     return material.local_material(
         t["marc"], t["mara"], t["mbew"], t["t001w"], t["t001k"], t["t001"], SYSTEM_LABEL,
@@ -44,17 +46,20 @@ def local_material_alt_global_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def process_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The process-order product: one row per order item with on-time measures."""
     t = read_tables(spark, data_dir, ORDER_TABLES)
     return orders.process_order(t["afko"], t["afpo"], t["aufk"], t["mara"], SYSTEM_LABEL, REPORTING_DATE)
 
 
 def union_systems_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both products stacked by column name into the shared schema, duplicates kept."""
     return union_by_name(
         [local_material_job(spark, data_dir), process_order_job(spark, data_dir)], PRODUCT_SCHEMA
     )
 
 
 def process_order_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Process-order rows widened with every matching change document."""
     t = read_tables(spark, data_dir, ORDER_TABLES + ("cdpos",))
     return orders.process_order_changes(
         t["afko"], t["afpo"], t["aufk"], t["mara"], t["cdpos"], SYSTEM_LABEL, REPORTING_DATE
@@ -62,6 +67,7 @@ def process_order_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_local_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant-material rows chained to their lookups, before deduplication."""
     t = read_tables(spark, data_dir, MATERIAL_TABLES)
     staged = material.stage_material_inputs(t["marc"], t["mara"], t["mbew"], t["t001w"], t["t001k"], t["t001"])
     return material.joined_material_summary(staged)
@@ -71,42 +77,52 @@ def join_local_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stage_material_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid general material master rows for the material product."""
     return staging.stage_material_master(read_table(spark, data_dir, "mara"))
 
 
 def stage_order_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid material master rows for the order product."""
     return staging.stage_order_material(read_table(spark, data_dir, "mara"))
 
 
 def stage_material_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One valid valuation per material and valuation area."""
     return staging.stage_material_valuation(read_table(spark, data_dir, "mbew"))
 
 
 def stage_plant_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant materials without a deletion flag."""
     return staging.stage_plant_material(read_table(spark, data_dir, "marc"))
 
 
 def stage_plants_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants: client, plant, valuation area and name."""
     return staging.stage_plants(read_table(spark, data_dir, "t001w"))
 
 
 def stage_valuation_areas_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct valuation-area to company assignments."""
     return staging.stage_valuation_areas(read_table(spark, data_dir, "t001k"))
 
 
 def stage_company_codes_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Company codes with their currency."""
     return staging.stage_company_codes(read_table(spark, data_dir, "t001"))
 
 
 def stage_order_headers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers with their start month."""
     return staging.stage_order_headers(read_table(spark, data_dir, "afko"), REPORTING_DATE)
 
 
 def stage_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order items as delivered."""
     return staging.stage_order_items(read_table(spark, data_dir, "afpo"))
 
 
 def stage_order_master_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order master fields as delivered."""
     return staging.stage_order_master(read_table(spark, data_dir, "aufk"))
 
 
@@ -132,14 +148,17 @@ ORDER_ITEM_RENAMES = {
 
 
 def conform_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations conformed to the staged valuation layout plus one absent field."""
     return conform.conform_schema(read_table(spark, data_dir, "mbew"), VALUATION_WITH_EXTRA)
 
 
 def rename_select_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant fields renamed to the shared schema and selected."""
     return conform.rename_select(read_table(spark, data_dir, "t001w"), PLANT_RENAMES)
 
 
 def pad_missing_columns_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order items renamed and padded with every missing shared-schema column."""
     renamed = conform.rename_keep(read_table(spark, data_dir, "afpo"), ORDER_ITEM_RENAMES)
     return conform.pad_missing_columns(renamed, PRODUCT_SCHEMA)
 
@@ -152,70 +171,87 @@ def _order_product(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def otd_by_plant_month_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate per plant and month of actual finish."""
     return delivery.otd_by_plant_month(_order_product(spark, data_dir))
 
 
 def late_bucket_by_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per plant in each late-delivery bucket."""
     return delivery.late_bucket_by_plant(_order_product(spark, data_dir))
 
 
 def otd_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time counts rolled up from system, plant and order type to the total."""
     return delivery.otd_rollup(_order_product(spark, data_dir))
 
 
 def otd_rolling_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-month rolling on-time rate per plant."""
     return delivery.otd_rolling_plant(_order_product(spark, data_dir))
 
 
 def plant_otd_rank_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants ranked by on-time rate within each finish month."""
     return delivery.plant_otd_rank(_order_product(spark, data_dir))
 
 
 def top_late_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five latest-finishing items of each plant."""
     return delivery.top_late_orders(_order_product(spark, data_dir))
 
 
 def mto_share_by_plant_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of make-to-order items per plant."""
     return delivery.mto_share_by_plant(_order_product(spark, data_dir))
 
 
 def deviation_quantiles_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of the deviation per plant."""
     return delivery.deviation_quantiles_approx(_order_product(spark, data_dir))
 
 
 def lead_time_by_order_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from actual start to actual finish per order type."""
     return delivery.lead_time_by_order_type(_order_product(spark, data_dir))
 
 
 def otd_by_material_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate and mean deviation per material type."""
     return delivery.otd_by_material_type(_order_product(spark, data_dir))
 
 
 def sales_order_fulfilment_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time fulfilment per customer sales order."""
     return delivery.sales_order_fulfilment(_order_product(spark, data_dir))
 
 
 def project_order_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, items and on-time items per normalized project text."""
     return delivery.project_order_summary(_order_product(spark, data_dir))
 
 
 def open_orders_as_of_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items per plant as of the reporting date, with the oldest one's age."""
     return delivery.open_orders_as_of(_order_product(spark, data_dir), REPORTING_DATE)
 
 
 def order_start_month_volume_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, orders and make-to-order rows per plant and start month."""
     return delivery.order_start_month_volume(_order_product(spark, data_dir))
 
 
 def key_collision_check_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Item keys that stand for more than one (order, item, plant) combination."""
     return delivery.key_collision_check(_order_product(spark, data_dir))
 
 
 def finish_date_as_of_completion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The basic finish date in force when each finished item finished."""
     return changes.finish_date_as_of_completion(_order_product(spark, data_dir), read_table(spark, data_dir, "cdpos"))
 
 
 def material_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Material product keys that stood for more than one joined row."""
     lm = local_material_job(spark, data_dir)
     return lm.where(F.col("no_of_duplicates") > 1).select(
         "source_system_erp", "material_number", "plant", F.col("no_of_duplicates").cast("long")
@@ -223,14 +259,17 @@ def material_duplicate_report_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def standard_price_by_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standard prices of plant materials per company code and currency."""
     return valuation.standard_price_by_company(local_material_job(spark, data_dir))
 
 
 def price_spread_by_global_material_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unit-cost spread of one global material across plants and systems."""
     return valuation.price_spread_by_global_material(local_material_job(spark, data_dir))
 
 
 def plant_material_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per plant: product rows with a client, a price and a currency."""
     return valuation.plant_material_coverage(local_material_job(spark, data_dir))
 
 
@@ -238,71 +277,88 @@ def plant_material_coverage_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def valuation_price_outliers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations whose moving average price strays far from the standard price."""
     return valuation.valuation_price_outliers(read_table(spark, data_dir, "mbew"))
 
 
 def price_control_mismatch_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuations whose price control lacks the price it relies on."""
     return valuation.price_control_mismatch(read_table(spark, data_dir, "mbew"))
 
 
 def stock_value_by_company_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valuated stock quantity and value per client and company code."""
     return valuation.stock_value_by_company(read_table(spark, data_dir, "mbew"), read_table(spark, data_dir, "t001k"))
 
 
 def weight_by_material_type_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Net-weight statistics of valid materials per material type."""
     return valuation.weight_by_material_type(read_table(spark, data_dir, "mara"))
 
 
 def global_material_crosswalk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local materials and clients carrying each global material number."""
     return identity.global_material_crosswalk(read_table(spark, data_dir, "mara"))
 
 
 def material_identity_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Materials linked through chains of shared global numbers."""
     return identity.material_identity_clusters(read_table(spark, data_dir, "mara"))
 
 
 def materials_per_plant_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct materials per plant."""
     return identity.materials_per_plant_approx(read_table(spark, data_dir, "marc"))
 
 
 def plant_name_matching_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plants of different clients or codes that are the same site."""
     return identity.plant_name_matching(read_table(spark, data_dir, "t001w"))
 
 
 def orphan_order_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order items whose order has no header."""
     return quality.orphan_order_items(read_table(spark, data_dir, "afpo"), read_table(spark, data_dir, "afko"))
 
 
 def orders_without_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order headers without items."""
     return quality.orders_without_items(read_table(spark, data_dir, "afko"), read_table(spark, data_dir, "afpo"))
 
 
 def cross_client_order_conflicts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order numbers used under more than one client."""
     return quality.cross_client_order_conflicts(read_table(spark, data_dir, "afko"))
 
 
 def referential_integrity_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Child rows and keys without a parent, per lookup."""
     return quality.referential_integrity_summary(read_tables(spark, data_dir, EXTRACT_TABLES))
 
 
 def plant_materials_without_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Plant materials that cannot be valued, with the reason."""
     t = read_tables(spark, data_dir, ("marc", "t001w", "mbew"))
     return quality.plant_materials_without_valuation(t["marc"], t["t001w"], t["mbew"])
 
 
 def extract_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checked and failing values per validated field."""
     return quality.extract_validation(read_tables(spark, data_dir, ("mara", "mbew", "afko", "afpo", "aufk")))
 
 
 def date_format_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Values of the order date fields per format kind."""
     return quality.date_format_anomalies(read_tables(spark, data_dir, ("afko", "afpo", "aufk")))
 
 
 def column_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact profile of every extract column."""
     return quality.column_profile(read_tables(spark, data_dir, EXTRACT_TABLES))
 
 
 def column_profile_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Profile of every extract column with approximate distinct counts."""
     return quality.column_profile(read_tables(spark, data_dir, EXTRACT_TABLES), approximate=True)
 
 
@@ -310,14 +366,17 @@ def column_profile_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_reschedule_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Changes of each order's basic finish date."""
     return changes.order_reschedule_count(read_table(spark, data_dir, "cdpos"))
 
 
 def change_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bursts of change activity per order."""
     return changes.change_bursts(read_table(spark, data_dir, "cdpos"))
 
 
 def user_change_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly change activity per user."""
     return changes.user_change_activity(read_table(spark, data_dir, "cdpos"))
 
 
@@ -325,16 +384,19 @@ def user_change_activity_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_extract_parquet_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The change-document extract read as stored."""
     return files.read_file(spark, table_path(data_dir, "cdpos"), "parquet")
 
 
 def write_product_csv_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The material product published as CSV and read back with its schema."""
     folder = new_work_folder(spark, "local_material.v1.csv")
     sinks.write_csv(local_material_job(spark, data_dir), folder)
     return sinks.read_csv_product(spark, folder, PRODUCT_SCHEMA)
 
 
 def extract_to_columnar_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw extracts written as columnar folders partitioned by system, counted back."""
     root = new_work_folder(spark, "columnar-extracts")
     parts = []
     for name in ("marc", "afko"):
@@ -351,6 +413,7 @@ def extract_to_columnar_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def local_material_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The material product merged twice into a keyed target."""
     target = new_work_folder(spark, "local-material-target")
     for _ in range(2):
         merge.merge_into(spark, local_material_job(spark, data_dir), target, material.MATERIAL_KEY)
@@ -362,6 +425,7 @@ ORDER_ITEM_KEY = ("source_system_erp", "order_number", "order_item_number", "pla
 
 
 def process_order_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order product merged twice into a target keyed by system, order, item and plant."""
     target = new_work_folder(spark, "process-order-target")
     for _ in range(2):
         merge.merge_into(spark, process_order_job(spark, data_dir), target, ORDER_ITEM_KEY, collapse_repeats=True)
@@ -369,6 +433,7 @@ def process_order_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def product_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows whose copies differ between the order product and a run without repeated items."""
     t = read_tables(spark, data_dir, ORDER_TABLES)
     left = orders.process_order(t["afko"], t["afpo"], t["aufk"], t["mara"], SYSTEM_LABEL, REPORTING_DATE)
     right = orders.process_order(t["afko"], t["afpo"].distinct(), t["aufk"], t["mara"], SYSTEM_LABEL, REPORTING_DATE)
@@ -376,6 +441,7 @@ def product_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_order_sample_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 50 order items per plant, reproducibly."""
     product = _order_product(spark, data_dir).where(F.col("order_item_number").isNotNull())
     return sampling.stratified_sample(product, "plant", k=50, seed=7)
 
@@ -389,6 +455,7 @@ def _stream_source(data_dir: str, name: str) -> str:
 
 
 def change_dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change documents streamed and kept once each."""
     output, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "change-dedup"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.change_dedup_stream(spark, _stream_source(data_dir, "cdpos"), schema, output, checkpoint)
@@ -396,6 +463,7 @@ def change_dedup_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_changes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change documents streamed and counted per changed table and field."""
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-changes"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.order_changes_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
@@ -404,6 +472,7 @@ def order_changes_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def changes_daily_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change documents streamed and counted per UTC day and changed table."""
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "changes-daily"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.changes_daily_stream(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
@@ -411,6 +480,7 @@ def changes_daily_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_field_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest value of every changed field, upserted from the change stream."""
     target, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "latest-field-values"))
     schema = read_table(spark, data_dir, "cdpos").schema
     stream_changes.latest_field_values(spark, _stream_source(data_dir, "cdpos"), schema, target, checkpoint)
@@ -418,6 +488,7 @@ def latest_field_values_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arriving order items enriched into the order product."""
     output, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-items-stream"))
     t = read_tables(spark, data_dir, ORDER_TABLES)
     stream_orders.order_items_stream_enrich(
@@ -435,20 +506,25 @@ def _item_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_delivery_classifier_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability of finishing on time for items of the test period."""
     return learning.late_delivery_classifier(_item_examples(spark, data_dir))
 
 
 def finish_deviation_regression_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted deviation for items of the test period."""
     return learning.finish_deviation_regression(_item_examples(spark, data_dir))
 
 
 def open_items_aging_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items per plant by age since creation."""
     return delivery.open_items_aging(_order_product(spark, data_dir), REPORTING_DATE)
 
 
 def plant_weekly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned and received quantity per plant, unit and week of planned finish."""
     return delivery.plant_weekly_load(read_table(spark, data_dir, "afpo"))
 
 
 def reschedule_impact_on_otd_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-time rate of items of rescheduled orders against the others."""
     return changes.reschedule_impact_on_otd(_order_product(spark, data_dir), read_table(spark, data_dir, "cdpos"))
