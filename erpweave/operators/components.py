@@ -46,12 +46,17 @@ def connected_components(
             F.least("__new", F.coalesce("__ll", "__new")).alias("component"),
             (F.least("__new", F.coalesce("__ll", "__new")) < F.col("__old")).alias("__changed"),
         )
-        updated = updated.checkpoint() if round_no % checkpoint_every == 0 else updated.cache()
+        checkpointed = round_no % checkpoint_every == 0
+        updated = updated.checkpoint() if checkpointed else updated.cache()
         # a full pass: it also fills the cache that the next round reads
         changed = updated.where(F.col("__changed")).count()
         if held is not None:
             held.unpersist()
-        held, labels = updated, updated.drop("__changed")
+        held, labels = (None if checkpointed else updated), updated.drop("__changed")
         if changed == 0:
-            return labels
+            # hand back a result with its lineage cut and no cache left behind
+            result = labels if checkpointed else labels.checkpoint()
+            if held is not None:
+                held.unpersist()
+            return result
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
