@@ -6,9 +6,9 @@ transitive closure. Each round (1) gives every group the least label of its memb
 node the least label of its groups, then (2) replaces each node's label by its label's label,
 which halves the length of label chains, so long chains settle in logarithmically many rounds.
 All steps are grouped aggregates and equi-joins; a group with very many members is
-pre-aggregated on the map side. Labels are cached between rounds and checkpointed into the
-session's checkpoint folder every few rounds, which bounds the lineage that a lost executor
-would have to recompute.
+pre-aggregated on the map side. Labels are checkpointed into the session's checkpoint folder
+every round by default (``checkpoint_every`` spaces this out, caching in between), so a lost
+executor never has to recompute more than a round or two.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from erpweave.session import shared_folder
 
 
 def connected_components(
-    nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100, checkpoint_every: int = 3
+    nodes: DataFrame, memberships: DataFrame, max_rounds: int = 100, checkpoint_every: int = 1
 ) -> DataFrame:
     """Label each node with the least node id of its component.
 
