@@ -136,3 +136,11 @@ def test_compacted_log_reads_the_same(spark):
     got = {r.k: r.v for r in merge.read_latest(spark, target, ["k"]).collect()}
     assert got == {"a": 2, "b": 5, "c": 1}
     assert merge.read_log(spark, target).count() == 4
+
+
+def test_rename_keep_chains_and_tag_labels_every_row(spark):
+    df = spark.createDataFrame([("x", "y")], "a string, b string")
+    renamed = conform.rename_keep(df, {"a": "b_old", "b": "c"})
+    assert renamed.columns == ["b_old", "c"]
+    tagged = conform.tag_source_system(renamed, "ERP2")
+    assert [tuple(r) for r in tagged.collect()] == [("x", "y", "ERP2")]
