@@ -202,3 +202,16 @@ def test_key_collisions_from_skipped_nulls_and_unescaped_separators(spark):
     product = order_product(spark, afko, afpo, [], [])
     got = {r.primary_key_intra: (r.combinations, r.rows) for r in key_collision_check(product).collect()}
     assert got == {"O1_2_0001": (2, 2)}
+
+
+def test_order_joins_ignore_clients_and_repeats_multiply(spark):
+    afko = [("O1", "100", "2024-01-02", "2024-01-20", None, "S1"), ("O1", "200", "2024-01-02", "2024-01-20", None, "S1")]
+    afpo = [("O1", "0001", "100", "P1", "M1", None, "2024-01-19"), ("O1", "0002", "200", "P1", "M1", None, None)]
+    aufk = [("O1", "100", "OR1", "2024-01-01", "U", "PP01", "2024-01-20", None)]
+    mara = [("100", "M1", None, None, "EA", "FERT", "2", "G1", None), ("200", "M1", None, "X", "EA", "FERT", "2", "G1", None)]
+    rows = order_product(spark, afko, afpo, aufk, mara).collect()
+    # two header rows (one per client) times two items; the deleted material row never joins
+    assert len(rows) == 4
+    assert sorted((r.client, r.order_item_number) for r in rows) == [("100", "0001"), ("100", "0002"), ("200", "0001"), ("200", "0002")]
+    assert all(r.material_type == "FERT" for r in rows)
+    assert {r.on_time_flag for r in rows if r.order_item_number == "0001"} == {"1"}
