@@ -128,3 +128,15 @@ def test_models_reach_their_quality_bars(spark, medium_dir):
         F.avg(F.abs(F.col("deviation") - F.lit(mean))).alias("base"),
     ).first()
     assert m.mae <= 0.85 * m.base
+
+
+def test_quarantine_holds_exactly_the_failed_values(spark, odd_dir):
+    from erpweave.plans import quality
+    from erpweave.sources.tables import read_tables
+
+    tables = read_tables(spark, odd_dir, ("mara", "mbew", "afko", "afpo", "aufk"))
+    failed = jobs.extract_validation_job(spark, odd_dir).agg(F.sum("failed")).first()[0]
+    assert quality.quarantine(tables).count() == failed
+    cleaned = {name: quality.validated(df, name) for name, df in tables.items()}
+    assert quality.extract_validation(cleaned).agg(F.sum("failed")).first()[0] == 0
+    assert cleaned["afpo"].count() == tables["afpo"].count()
