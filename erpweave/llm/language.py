@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -44,15 +44,12 @@ def learn_languages(
     counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
-    pieces = F.flatten(
-        F.array(*[
-            F.transform(
-                F.sequence(F.lit(1), F.greatest(F.length("word") + 3 - k, F.lit(1))), lambda at, k=k: F.concat(F.lit("\t"), F.substring(marked, at, F.lit(k)))
-            )
-            for k in range(1, LONGEST_GRAM + 1)
-        ])
-    )
-    grams = counts.select("lang", F.explode(pieces).alias("word"), "n").groupBy("word", "lang").agg(F.sum("n").alias("n"))
+
+    def pieces(k: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(marked) - k + 1, F.lit(1)))
+        return F.transform(starts, lambda at: F.concat(F.lit("\t"), F.substring(marked, at, F.lit(k))))
+
+    grams = counts.select("lang", F.explode(F.flatten(F.array(*map(pieces, range(1, LONGEST_GRAM + 1))))).alias("word"), "n").groupBy("word", "lang").agg(F.sum("n").alias("n"))
     terms: list[str] = []
     weights = [np.zeros((0, len(languages)))]
     for table, most in ((counts, max_words), (grams, max_grams)):

@@ -64,14 +64,15 @@ def membership(weights: np.ndarray) -> Callable:
     return predict
 
 
-def document_rates(members: DataFrame, targets: list[float], min_rate: float, tolerance: float = 1e-4, max_steps: int = 60) -> Callable[[Column], Column]:
+def document_rates(members: DataFrame, targets: list[float], min_rate: float, tolerance: float = 1e-3, max_steps: int = 30) -> Callable[[Column], Column]:
     """How often to use a document, as a function of its ``shares``.
 
     Minimizes the squared distance, relative to each domain's size, between the expected tokens
     per domain and ``targets`` times their sum, over rates of at least ``min_rate``, by projected
     gradient steps. The sum is the least with which every domain can reach its target. A step
     needs one number per domain from the whole corpus; a document's rate follows from these
-    numbers and its shares, so nothing is stored per document between steps.
+    numbers and its shares, so nothing is stored per document between steps. Steps end when they
+    move less than ``tolerance`` of all tokens.
     """
     each = range(len(targets))
     tokens = lambda rate: [F.sum(F.col("n_tokens") * F.col("shares")[k] * rate).alias(f"d{k}") for k in each]
@@ -91,10 +92,12 @@ def document_rates(members: DataFrame, targets: list[float], min_rate: float, to
         slope = lambda step: F.aggregate(F.zip_with(shares, step, lambda p, s: p * s), F.lit(0.0), lambda a, b: a + b)
         return F.aggregate(taken, F.lit(max(min_rate, 1.0)), lambda r, step: F.greatest(r - slope(step), F.lit(min_rate)))
 
+    before = np.full(len(targets), np.inf)
     for _ in range(max_steps):
         reached = np.array([float(v) for v in members.agg(*tokens(rate(F.col("shares")))).first()])
-        if np.abs(reached - total * weights).max() <= tolerance * total:
+        if np.abs(reached - before).max() <= tolerance * total:
             break
+        before = reached
         steps.append(np.where(present, (reached - total * weights) / np.where(present, have, 1), 0.0).tolist())
     return rate
 

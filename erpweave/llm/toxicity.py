@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpweave.llm.language import sampled
@@ -59,11 +59,13 @@ class Voters:
 def candidate_terms(sample: DataFrame, most: int) -> list[str]:
     """The lexicon, and the words and beginnings of words that are most typical of toxic texts."""
     word_list = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1))
-    beginnings = [
-        F.transform(F.filter(F.col("words"), lambda w, k=k: F.length(w) >= k), lambda w, k=k: F.concat(F.substring(w, 1, k), F.lit("*")))
-        for k in BEGINNINGS
-    ]
-    terms = sample.select("toxic", word_list.alias("words")).select("toxic", F.explode(F.array_distinct(F.flatten(F.array("words", *beginnings)))).alias("term"))
+
+    def beginnings(k: int) -> Column:
+        long_enough = F.filter("words", lambda word: F.length(word) >= k)
+        return F.transform(long_enough, lambda word: F.concat(F.substring(word, 1, k), F.lit("*")))
+
+    matched = F.array_distinct(F.flatten(F.array("words", *map(beginnings, BEGINNINGS))))
+    terms = sample.select("toxic", word_list.alias("words")).select("toxic", F.explode(matched).alias("term"))
     sizes = sample.groupBy("toxic").count().collect()
     toxic, clean = (next((r["count"] for r in sizes if r["toxic"] == t), 0) for t in (1, 0))
     share = (F.col("t") / max(toxic, 1)) / ((F.col("n") - F.col("t") + 0.5) / max(clean, 1))
@@ -85,30 +87,32 @@ def distinct_voters(votes: np.ndarray, most: int) -> np.ndarray:
     return np.array(order[:most], int)
 
 
-def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 15) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98, rounds: int = 15) -> np.ndarray:
     """Probability that each text is toxic, by a generative model of how the votes come about.
 
-    Each voter has a rate of speaking up for toxic and for clean texts, the human label being one
-    more voter. Voters that agree beyond what the label explains share their say: a vote counts
-    by one over the sum of its correlations with all others. Rates, correlations and posteriors
-    are estimated in turn.
+    Each voter has a rate of speaking up for toxic and one for clean texts; a silent voter
+    abstains and says nothing. Voters that agree
+    beyond what the class explains share their say: a vote counts by one over the sum of its
+    correlations with all voters. The human label is one more voter, right with probability
+    ``trust``. Rates, correlations and posteriors are estimated in turn.
     """
-    votes = np.hstack([votes, labels[:, None]]).astype(np.float64)
-    toxic = np.clip(labels.astype(np.float64), 0.02, 0.98)
+    votes = votes.astype(np.float64)
+    told = np.where(labels == 1, 1, -1) * np.log(trust / (1 - trust))
+    toxic = np.where(labels == 1, 0.999, 0.001)
     for _ in range(rounds):
-        evidence = np.full(len(votes), np.log(toxic.sum() / (1 - toxic).sum()))
         rates, together = [], np.zeros((votes.shape[1],) * 2)
         for weight in (toxic, 1 - toxic):
-            rate = (weight @ votes + 0.1) / (weight.sum() + 0.2)
+            rate = (weight @ votes + 0.05) / (weight.sum() + 0.1)
             apart = (votes - rate) * np.sqrt(weight / weight.sum())[:, None]
             cover = apart.T @ apart
-            spread = np.sqrt(np.diag(cover)) + 1e-6
+            spread = np.sqrt(np.diag(cover)) + 1e-3
             together = np.maximum(together, cover / np.outer(spread, spread))
             rates.append(rate)
         say = 1 / np.maximum(np.where(together > 0.1, together, 0).sum(axis=1), 1)
-        for_vote, for_silence = np.log(rates[0] / rates[1]), np.log((1 - rates[0]) / (1 - rates[1]))
-        evidence += votes @ (say * for_vote) + (1 - votes) @ (say * for_silence)
-        toxic = sigmoid(evidence)
+        prior = np.log(toxic.sum() / (1 - toxic).sum())
+        before, toxic = toxic, sigmoid(prior + told + votes @ (say * np.log(rates[0] / rates[1])))
+        if np.abs(toxic - before).max() < 1e-3:
+            break
     return toxic
 
 
@@ -137,7 +141,7 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms:
             votes[i, term * len(LEVELS) : term * len(LEVELS) + min(times, len(LEVELS))] = 1
     chosen = distinct_voters(votes, max_voters)
     votes = votes[:, chosen]
-    weights = fit_logistic(votes, posterior_labels(votes, labels))
+    weights = fit_logistic(votes, posterior_labels(votes, labels), penalty=0.01)
     return ToxicityModel([(terms[v // len(LEVELS)], LEVELS[v % len(LEVELS)]) for v in chosen.tolist()], weights)
 
 
