@@ -10,7 +10,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 2_000_000
 
 _touching_spaces = re.compile(r"\s\s|^\s|\s$")
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
