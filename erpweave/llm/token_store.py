@@ -2,7 +2,8 @@
 
 A table of the store has one row per shard, a run of documents in ascending doc_id order:
 
-- ``part`` and ``shard``: the order of the shards; ``n_ids``: how many ids the shard stands for
+- ``part`` and ``shard``: the order of the shards; ``n_ids``: how many ids the shard stands for;
+  ``ids_before``: ids of the earlier shards of its part
 - ``doc_ids``, and ``doc_symbols``: where each document begins in ``symbols``
 - ``rules``: pairs of symbols; rule k says what symbol FIRST_RULE + k stands for
 - ``rule_lengths``: how many ids each rule expands to, so a position is found without expanding
@@ -31,10 +32,10 @@ FEWEST_REPEATS = 8
 MAX_ROUNDS = 8
 
 STORE = (
-    "part int, shard int, n_ids long, doc_ids array<long>, doc_symbols array<long>, "
+    "part int, shard int, n_ids long, ids_before long, doc_ids array<long>, doc_symbols array<long>, "
     "rules binary, rule_lengths binary, symbols binary"
 )
-_SLOTS = 20
+_SLOTS = 19
 
 
 def replace_pairs(symbols: np.ndarray, starts: np.ndarray, next_rule: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -45,7 +46,7 @@ def replace_pairs(symbols: np.ndarray, starts: np.ndarray, next_rule: int) -> tu
     """
     left, right = symbols[:-1], symbols[1:]
     slot = (left * np.uint32(0x9E3779B1) ^ right * np.uint32(0x85EBCA77)) >> np.uint32(32 - _SLOTS)
-    count = np.bincount(slot, minlength=1 << _SLOTS)[slot]  # of the pair, and of others in its slot at times
+    count = np.bincount(slot, minlength=1 << _SLOTS).astype(np.int32)[slot]  # of the pair, and of others in its slot at times
     count[starts[1:]] = 0
     padded = np.concatenate([[0], count, [0]])
     chosen = np.flatnonzero((count >= FEWEST_REPEATS) & (count > padded[:-2]) & (count >= padded[2:]))
@@ -109,15 +110,15 @@ def store_rows(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
         encode = encoder(tokenizer, keeps_spaces=False)
         end = end_id.to_bytes(4, "little")
         part = TaskContext.get().partitionId()
-        shard, doc_ids, texts, held = 0, [], [], 0
+        shard, doc_ids, texts, held, before = 0, [], [], 0, 0
 
         def row() -> pa.RecordBatch:
             ids = np.frombuffer(b"".join(texts), "<u4")
             starts = np.zeros(len(ids), bool)
             starts[np.cumsum([0, *(len(t) // 4 for t in texts[:-1])])] = True
             rules, symbols, starts = compress(ids, starts)
-            values = [part, shard, len(ids), doc_ids, np.flatnonzero(starts), rules.tobytes(), rule_lengths(rules).tobytes(), symbols.tobytes()]
-            types = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
+            values = [part, shard, len(ids), before, doc_ids, np.flatnonzero(starts), rules.tobytes(), rule_lengths(rules).tobytes(), symbols.tobytes()]
+            types = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()), *[pa.binary()] * 3]
             return pa.record_batch([pa.array([v], t) for v, t in zip(values, types)], names=STORE.replace(",", "").split()[::2])
 
         for batch in batches:
@@ -128,7 +129,7 @@ def store_rows(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
                 held += len(ids) // 4
                 if held >= SHARD_IDS:
                     yield row()
-                    shard, doc_ids, texts, held = shard + 1, [], [], 0
+                    shard, doc_ids, texts, held, before = shard + 1, [], [], 0, before + held
         if doc_ids:
             yield row()
 
@@ -160,8 +161,10 @@ def read_tokens(store: DataFrame) -> DataFrame:
                 columns = [pa.array(c, pa.int64()) for c in (row["doc_ids"], row["first"] + bounds[:-1], np.diff(bounds), sums)]
                 yield pa.record_batch(columns, names=["doc_id", "start", "n_tokens", "ids_crc32"])
 
-    # one row for each shard of two million ids
-    before = Window.orderBy("part", "shard").rowsBetween(Window.unboundedPreceding, -1)
-    first = store.select("part", "shard", F.coalesce(F.sum("n_ids").over(before), F.lit(0)).alias("first"))
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = store.groupBy("part").agg(F.sum("n_ids").alias("n_ids"))
+    first = parts.select("part", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).alias("first"))
     schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return store.join(first, ["part", "shard"]).mapInArrow(opened, schema)
+    # a row per part, that is per task that wrote: a few kilobytes for thousands of tasks
+    placed = store.join(F.broadcast(first), "part").withColumn("first", F.col("first") + F.col("ids_before"))
+    return placed.mapInArrow(opened, schema)
