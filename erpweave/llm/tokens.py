@@ -57,13 +57,14 @@ class WordwiseEncoder:
         return self._joined(words, " ")[self.line_break:]
 
     def _joined(self, words: list[str], before: str = "") -> bytes:
-        new = set(words).difference(self.known)
+        found = list(map(self.known.get, words))
+        new = {w for w, ids in zip(words, found) if ids is None}
         if new:
             if len(self.known) + len(new) > REMEMBERED_WORDS:
                 self.known.clear()
-                new = set(words)
             self.known.update(zip(new, self._encode([w if w[:1] == "\n" else before + w for w in new])))
-        return b"".join(map(self.known.__getitem__, words))
+            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
+        return b"".join(found)
 
 
 @cache
