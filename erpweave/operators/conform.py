@@ -24,7 +24,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-from erpweave.functions.parsing import parse_decimal, parse_iso_date
+from erpweave.functions.parsing import is_decimal, parse_decimal, parse_iso_date
 
 _NUMERIC = (DoubleType, FloatType, DecimalType, IntegerType, LongType, ShortType)
 
@@ -40,7 +40,11 @@ def cast_value(c: Column, source: DataType, target: DataType) -> Column:
         return c
     if isinstance(source, StringType):
         if isinstance(target, _NUMERIC):
-            return parse_decimal(c).try_cast(target)
+            parsed = parse_decimal(c).try_cast(target)
+            if isinstance(target, (DoubleType, FloatType)):
+                return parsed
+            # straight from text, as a double holds only 15 digits; '1.5' for a whole number is cut as before
+            return F.when(is_decimal(c), F.coalesce(F.trim(c).try_cast(target), parsed))
         if isinstance(target, DateType):
             return parse_iso_date(c)
         if isinstance(target, TimestampType):

@@ -63,50 +63,17 @@ def user_change_activity(cdpos: DataFrame) -> DataFrame:
     )
 
 
-def _previous_time(events: DataFrame, key: str, ts: str) -> DataFrame:
-    """Add ``__prev``, the time of the preceding event of the same ``key`` (equal times in
-    input order), computed per (key, UTC day) plus a carry of each day's last time, so no task
-    has to hold a key's whole history."""
-    bucketed = events.withColumn("__day", utc_date(ts))
-    in_day = Window.partitionBy(key, "__day").orderBy(ts)
-    local = bucketed.withColumn("__prev_local", F.lag(ts).over(in_day))
-    day_last = bucketed.groupBy(key, "__day").agg(F.max(ts).alias("__day_max"))
-    carry = day_last.withColumn(
-        "__carry", F.lag("__day_max").over(Window.partitionBy(key).orderBy("__day"))
-    ).drop("__day_max")
-    return (
-        local.join(carry, on=[key, "__day"], how="left")
-        .withColumn("__prev", F.coalesce(F.col("__prev_local"), F.col("__carry")))
-        .drop("__prev_local", "__carry")
-    )
-
-
-def _running_start(flagged: DataFrame, key: str, ts: str) -> DataFrame:
-    """Add ``__start``, the latest burst start at or before each event of the same ``key``,
-    again per (key, UTC day) with a carry from earlier days."""
-    start_time = F.when(F.col("__is_start"), F.col(ts))
-    in_day = Window.partitionBy(key, "__day").orderBy(ts).rowsBetween(Window.unboundedPreceding, 0)
-    local = flagged.withColumn("__start_local", F.max(start_time).over(in_day))
-    day_starts = flagged.groupBy(key, "__day").agg(F.max(start_time).alias("__day_start"))
-    before = Window.partitionBy(key).orderBy("__day").rowsBetween(Window.unboundedPreceding, -1)
-    carry = day_starts.withColumn("__carry", F.max("__day_start").over(before)).drop("__day_start")
-    return (
-        local.join(carry, on=[key, "__day"], how="left")
-        .withColumn("__start", F.coalesce(F.col("__start_local"), F.col("__carry")))
-        .drop("__start_local", "__carry")
-    )
-
-
 def sessionize(events: DataFrame, key: str, ts: str, gap_seconds: int) -> DataFrame:
     """Assign each event its burst: a new burst of a ``key`` starts at its first event and at
-    every event more than ``gap_seconds`` after the preceding one (equal times stay together).
-    Adds ``burst_start``, the time of the burst's first event."""
-    with_prev = _previous_time(events, key, ts)
-    gap = F.unix_micros(F.col(ts)) - F.unix_micros(F.col("__prev"))
-    flagged = with_prev.withColumn("__is_start", F.col("__prev").isNull() | (gap > gap_seconds * 1_000_000))
-    return _running_start(flagged, key, ts).withColumnRenamed("__start", "burst_start").drop(
-        "__prev", "__is_start", "__day"
-    )
+    every event more than ``gap_seconds`` after the preceding one. Events of equal time share a
+    burst whatever their order, as the frame goes by time. Adds ``burst_start``, the time of the
+    burst's first event."""
+    in_time = Window.partitionBy(key).orderBy(ts)
+    previous = F.lag(ts).over(in_time)
+    gap = F.unix_micros(F.col(ts)) - F.unix_micros(previous)
+    starts = events.withColumn("__start", F.when(previous.isNull() | (gap > gap_seconds * 1_000_000), F.col(ts)))
+    so_far = in_time.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    return starts.withColumn("burst_start", F.max("__start").over(so_far)).drop("__start")
 
 
 def change_bursts(cdpos: DataFrame, gap_seconds: int = SECONDS_PER_DAY) -> DataFrame:

@@ -220,15 +220,11 @@ def date_format_anomalies(tables: Mapping[str, DataFrame], fields=ORDER_DATE_FIE
 
 
 def _column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """One (table, column, value) row per cell of every table, values as text, plus one row
-    with a null column name per table row, which counts the rows."""
+    """One (table, column, value) row per cell of every table, values as text."""
     parts = []
     for table, df in tables.items():
         cells = [F.struct(F.lit(f.name).alias("c"), F.col(f"`{f.name}`").cast("string").alias("v")) for f in df.schema.fields]
-        marker = F.struct(F.lit(None).cast("string").alias("c"), F.lit(None).cast("string").alias("v"))
-        parts.append(
-            df.select(F.lit(table).alias("t"), F.explode(F.array(*cells, marker)).alias("x")).select("t", "x.c", "x.v")
-        )
+        parts.append(df.select(F.lit(table).alias("t"), F.explode(F.array(*cells)).alias("x")).select("t", "x.c", "x.v"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -260,18 +256,16 @@ def column_profile(tables: Mapping[str, DataFrame], approximate: bool = False, r
             F.count("v").alias("distinct"),
             F.max(F.char_length("v")).alias("__len"),
         )
-    rows = stats.where(F.col("c").isNull()).select("t", F.col("__cells").cast("long").alias("row_count"))
     layout = spark.createDataFrame(
         [(t, f.name, isinstance(f.dataType, StringType)) for t, df in tables.items() for f in df.schema.fields],
         "t string, c string, is_text boolean",
     )
     out = (
-        layout.join(rows, on="t", how="left")
-        .join(stats.where(F.col("c").isNotNull()), on=["t", "c"], how="left")
+        layout.join(stats, on=["t", "c"], how="left")
         .select(
             F.col("t").alias("table_name"),
             F.col("c").alias("column_name"),
-            F.coalesce("row_count", F.lit(0)).cast("long").alias("row_count"),
+            F.coalesce("__cells", F.lit(0)).cast("long").alias("row_count"),
             F.coalesce("non_null", F.lit(0)).cast("long").alias("non_null"),
             F.coalesce("distinct", F.lit(0)).cast("long").alias("distinct"),
             F.when(F.col("is_text"), F.col("__len")).cast("int").alias("max_length"),

@@ -8,7 +8,6 @@ so different column orders in different files never mix.
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,8 @@ def table_name_of(entry: str) -> str | None:
 
 def list_extract_entries(spark: SparkSession, folder: str) -> dict[str, list[str]]:
     """Top-level entries of ``folder`` with the data files under each."""
-    root = folder.rstrip("/")
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    root = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toString().rstrip("/")
     listing = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
@@ -42,8 +42,7 @@ def list_extract_entries(spark: SparkSession, folder: str) -> dict[str, list[str
     )
     entries: dict[str, list[str]] = {}
     for (path,) in listing:
-        tail = path.split(root.split(":", 1)[-1].rstrip("/") + "/", 1)[-1]
-        top = tail.split("/", 1)[0]
+        top = path.removeprefix(root).lstrip("/").split("/", 1)[0]
         entries.setdefault(top, []).append(path)
     return entries
 
@@ -77,7 +76,8 @@ def load_extract_folder(
     missing = sorted({n.upper() for n in (needed or [])} - set(bound))
     if missing:
         raise ExtractFolderError(f"missing tables {missing} in {folder}")
-    opts = {"encoding": "UTF-8", **dict(options or {})}
+    # part files whose headers differ are an error, not read by position
+    opts = {"encoding": "UTF-8", "enforceSchema": "false", **dict(options or {})}
     return {
         table: read_text_extract(spark, sorted(entries[entry]), "csv", options=opts)
         for table, entry in bound.items()
@@ -96,7 +96,3 @@ def extract_summary(tables: Mapping[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def entry_path(folder: str, entry: str) -> str:
-    return posixpath.join(folder, entry)

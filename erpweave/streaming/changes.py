@@ -8,8 +8,7 @@ nor doubles rows.
 
 Exact results over rows that may arrive arbitrarily late need state for every group ever seen;
 that state lives in the configured state store (RocksDB keeps it on executor disks and
-checkpoints it incrementally). Where a bound on lateness is acceptable, ``horizon`` adds an
-event-time watermark so old state is dropped.
+checkpoints it incrementally).
 """
 
 from __future__ import annotations
@@ -62,21 +61,18 @@ def _log_batches(
     return handle
 
 
-def dedupe_changes(stream: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Keep the first copy of every change-document row. Copies agree in all columns, so the
-    key columns decide; with ``horizon`` only copies within that event-time distance are
-    recognized and older state is dropped."""
-    if horizon:
-        return stream.withWatermark("CHANGED_AT", horizon).dropDuplicatesWithinWatermark(list(CHANGE_KEY))
+def dedupe_changes(stream: DataFrame) -> DataFrame:
+    """Keep the first copy of every change-document row, however late it comes. Copies agree in
+    all columns, so the key columns decide."""
     return stream.dropDuplicates(list(CHANGE_KEY))
 
 
 def change_dedup_stream(
     spark: SparkSession, source: str, schema: StructType, output: str, checkpoint: str,
-    available_now: bool = True, horizon: str | None = None, max_files_per_trigger: int | None = None,
+    available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Append each distinct change-document row once to the Parquet table at ``output``."""
-    kept = dedupe_changes(read_stream(spark, source, schema, max_files_per_trigger), horizon)
+    kept = dedupe_changes(read_stream(spark, source, schema, max_files_per_trigger))
     writer = kept.writeStream.format("parquet").outputMode("append").option("path", output)
     return _finish(_run(writer, checkpoint, available_now), available_now)
 

@@ -108,16 +108,14 @@ def test_watermark_discards_rows_that_arrive_too_late(spark, folders):
     assert spark.read.parquet(folders["out"]).where(F.col("changes") <= 0).count() == 0
 
 
-def test_dedup_with_a_horizon_drops_rows_older_than_the_watermark(spark, folders):
+def test_dedup_keeps_changes_dated_long_before_others(spark, folders):
     schema = all_rows(spark).schema
-    deliver(spark, folders["source"], FIRST)
-    sc.change_dedup_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"], horizon="1 day")
-    deliver(spark, folders["source"], SECOND)
-    sc.change_dedup_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"], horizon="1 day")
+    for rows in (FIRST, SECOND):
+        deliver(spark, folders["source"], rows)
+        sc.change_dedup_stream(spark, folders["source"], schema, folders["out"], folders["ckpt"])
     got = spark.read.schema(schema).parquet(folders["out"])
-    # the repeat within the horizon is kept once; the insert dated days behind the watermark is dropped
-    expected = all_rows(spark).distinct().where(F.col("CHANGENR") != "0000")
-    assert multiset_difference(got, expected).count() == 0
+    expected = all_rows(spark).distinct()
+    assert multiset_difference(got, expected).count() == 0 and got.count() == expected.count()
 
 
 def test_item_enrichment_restart_equals_the_batch_result(spark, small_dir, folders):
