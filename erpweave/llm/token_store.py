@@ -91,8 +91,8 @@ def rule_lengths(rules: np.ndarray) -> np.ndarray:
     return lengths.astype(np.uint32)
 
 
-def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
-    """The ids that the symbols stand for."""
+def unfolded(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    """The ids that the symbols stand for, by unfolding rules level by level."""
     while (at := np.flatnonzero(symbols >= FIRST_RULE)).size:
         times = np.ones(len(symbols), np.int64)
         times[at] = 2
@@ -103,6 +103,29 @@ def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
     return symbols
 
 
+def expand(symbols: np.ndarray, rules: np.ndarray) -> np.ndarray:
+    """The ids that the symbols stand for: each rule is unfolded once and then copied."""
+    if not len(rules):
+        return symbols
+    pool = unfolded(np.arange(FIRST_RULE, FIRST_RULE + len(rules), dtype=np.uint32), rules)
+    lengths = rule_lengths(rules).astype(np.int64)
+    at = np.flatnonzero(symbols >= FIRST_RULE)
+    rule = symbols[at] - np.uint32(FIRST_RULE)
+    sizes = np.ones(len(symbols), np.int64)
+    sizes[at] = lengths[rule]
+    ids = np.repeat(symbols, sizes)
+    goes_to = (np.cumsum(sizes) - sizes)[at]
+    comes_from = (np.cumsum(lengths) - lengths)[rule]
+    for k in range(int(lengths.max())):
+        longer = lengths[rule] > k
+        if not longer.all():
+            rule, goes_to, comes_from = rule[longer], goes_to[longer], comes_from[longer]
+        ids[goes_to + k] = pool[comes_from + k]
+        if not len(rule):
+            break
+    return ids
+
+
 def store_rows(documents: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
     """The table of the store for all documents, each ended by ``end_id``; a null text is empty."""
 
