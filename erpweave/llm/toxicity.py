@@ -141,7 +141,8 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms:
             votes[i, term * len(LEVELS) : term * len(LEVELS) + min(times, len(LEVELS))] = 1
     chosen = distinct_voters(votes, max_voters)
     votes = votes[:, chosen]
-    weights = fit_logistic(votes, posterior_labels(votes, labels), penalty=0.01)
+    # whole labels: with shares as targets, texts with many insults would hold each insult's weight down
+    weights = fit_logistic(votes, (posterior_labels(votes, labels) >= 0.5).astype(float), penalty=0.01)
     return ToxicityModel([(terms[v // len(LEVELS)], LEVELS[v % len(LEVELS)]) for v in chosen.tolist()], weights)
 
 
