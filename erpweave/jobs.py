@@ -343,8 +343,10 @@ def plant_materials_without_valuation_job(spark: SparkSession, data_dir: str) ->
 
 
 def extract_validation_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Checked and failing values per validated field."""
-    return quality.extract_validation(read_tables(spark, data_dir, ("mara", "mbew", "afko", "afpo", "aufk")))
+    """Checked and failing values per validated field; failing rows go to a quarantine table and
+    the tables with failing values nulled are written beside it."""
+    tables = read_tables(spark, data_dir, ("mara", "mbew", "afko", "afpo", "aufk"))
+    return quality.write_validated(tables, new_work_folder(spark, "validation"))
 
 
 def date_format_anomalies_job(spark: SparkSession, data_dir: str) -> DataFrame:

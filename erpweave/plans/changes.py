@@ -93,34 +93,25 @@ def finish_date_as_of_completion(product: DataFrame, cdpos: DataFrame) -> DataFr
     the item finished, i.e. the newest basic-finish change dated (UTC) on or before the finish
     date, ties to the greatest change number; null when there is none.
 
-    An as-of join without pairing rows. Changes are first reduced to the last one per object
-    and UTC day (a grouped aggregate, combined on the map side), and probes to distinct
-    (object, finish date) pairs, so the per-object ordering sees at most one row per calendar
-    day and side however many changes an object has. Each probe then takes the last day's value
-    before it, and the result is joined back to the product rows on (object, finish date).
+    Changes are first reduced to the last one per object and UTC day (a grouped aggregate,
+    combined on the map side). Each of them is in force until the day before the next, so every
+    product row meets at most one of these spans.
     """
     finished = product.where(
         F.col("order_finish_timestamp").isNotNull() & F.col("object_number").isNotNull()
     ).withColumn("finish_date", utc_date("order_finish_timestamp"))
-    probes = finished.select(F.col("object_number").alias("OBJNR"), F.col("finish_date").alias("__date")).distinct()
-    daily = (
-        basic_finish_changes(cdpos)
-        .groupBy("OBJNR", utc_date("CHANGED_AT").alias("__date"))
-        .agg(_latest("VALUE_NEW").alias("__value"))
-    )
-    stacked = daily.select("OBJNR", "__date", F.lit(0).alias("__probe"), F.struct(F.col("__value").alias("v")).alias("__val")).unionByName(
-        probes.select("OBJNR", "__date", F.lit(1).alias("__probe"), F.lit(None).cast("struct<v:string>").alias("__val"))
+    in_force = (
+        basic_finish_changes(cdpos.where(F.col("CHANGED_AT").isNotNull()))
+        .groupBy(F.col("OBJNR").alias("object_number"), utc_date("CHANGED_AT").alias("from_date"))
+        .agg(_latest("VALUE_NEW").alias("planned_finish_at_completion"))
+        .withColumn("until_date", F.lead("from_date").over(Window.partitionBy("object_number").orderBy("from_date")))
     )
-    w = Window.partitionBy("OBJNR").orderBy("__date", "__probe").rowsBetween(Window.unboundedPreceding, 0)
-    asof = (
-        stacked.withColumn("__in_force", F.last("__val", ignorenulls=True).over(w))
-        .where(F.col("__probe") == 1)
-        .select(
-            F.col("OBJNR").alias("object_number"), F.col("__date").alias("finish_date"),
-            F.col("__in_force.v").alias("planned_finish_at_completion"),
-        )
+    matches = (
+        (finished["object_number"] == in_force["object_number"])
+        & (F.col("finish_date") >= F.col("from_date"))
+        & (F.col("until_date").isNull() | (F.col("finish_date") < F.col("until_date")))
     )
-    return finished.join(asof, on=["object_number", "finish_date"], how="left").select(
+    return finished.join(in_force, matches, "left").select(
         "primary_key_inter", "order_number", "order_item_number", "finish_date", "planned_finish_at_completion"
     )
 

@@ -199,17 +199,24 @@ def sales_order_fulfilment(product: DataFrame) -> DataFrame:
 
 def project_order_summary(product: DataFrame) -> DataFrame:
     """Orders, items and on-time items per project; project texts that differ only in case,
-    padding, inner spacing or Unicode composition fall in one project."""
-    return (
-        product.withColumn("project", normalize_text("project_text"))
-        .where(F.col("project").isNotNull())
-        .groupBy("project")
+    padding, inner spacing or Unicode composition fall in one project. Items are counted per text
+    as written and order first, so a text is normalized once per order and not once per item."""
+    written = (
+        product.where(F.col("project_text").rlike(r"(?U)\S"))
+        .groupBy("project_text", "order_number")
         .agg(
-            F.count_distinct("order_number").alias("orders"),
             F.count("order_item_number").alias("items"),
             _count_if(F.col("on_time_flag") == "1").alias("on_time"),
         )
     )
+    return (
+        written.groupBy(normalize_text("project_text").alias("project"))
+        .agg(
+            F.count_distinct("order_number").alias("orders"),
+            F.sum("items").alias("items"),
+            F.sum("on_time").alias("on_time"),
+        )
+    )
 
 
 def open_orders_as_of(product: DataFrame, as_of: dt.date | str) -> DataFrame:

@@ -62,23 +62,32 @@ def site_key(name_column: str = "NAME1"):
     return F.when(stripped != "", stripped)
 
 
-def plant_name_matching(t001w: DataFrame) -> DataFrame:
-    """Plants of different clients or codes that are the same site: equal country and equal
-    site name once case, padding, Unicode form and the generic plant word are ignored.
+def plant_name_matching(t001w: DataFrame, max_difference: float = 0.25) -> DataFrame:
+    """Pairs of plants of different clients that are the same site despite other codes or spelling.
 
-    One row per plant (client, plant) in a site with at least two plants: the site key, the
-    site id (least client/plant of the site) and the number of plants in it. Blocking on the
-    key groups candidates without pairing plants.
+    Both lie in the same country and city, where case and accents don't count, and their site names
+    differ in at most ``max_difference`` of the longer one's letters. A plant without country, city
+    or name matches nothing. Returns each pair once, the lesser client first, with ``difference``.
+    Plants are a table of fixed size, and only those of one city are compared.
     """
-    plants = t001w.select(
-        F.col("MANDT").alias("client"), F.col("WERKS").alias("plant"), F.col("NAME1").alias("name_of_plant"),
-        F.col("LAND1").alias("country"), site_key("NAME1").alias("site_key"),
-    ).where(F.col("site_key").isNotNull()).distinct()
-    site = Window.partitionBy("country", "site_key")
-    ident = F.concat_ws("/", "client", "plant")
+    plants = (
+        t001w.select(
+            F.col("MANDT").alias("client"), F.col("WERKS").alias("plant"), F.col("NAME1").alias("name"),
+            F.col("LAND1").alias("country"), F.trim("ORT01").alias("city"), site_key("NAME1").alias("site"),
+        )
+        .where(F.col("city") != "")
+        .distinct()
+    )
+    one, other = plants.alias("one"), plants.alias("other")
+    same_city = F.collate("one.city", "UNICODE_CI_AI") == F.collate("other.city", "UNICODE_CI_AI")
+    longer = F.greatest(F.length("one.site"), F.length("other.site"))
     return (
-        plants.withColumn("site_plants", F.count(F.lit(1)).over(site))
-        .withColumn("site_id", F.min(ident).over(site))
-        .where(F.col("site_plants") >= 2)
-        .select("client", "plant", "name_of_plant", "country", "site_key", "site_id", "site_plants")
+        one.join(other, (F.col("one.country") == F.col("other.country")) & same_city & (F.col("one.client") < F.col("other.client")))
+        .withColumn("difference", F.levenshtein("one.site", "other.site") / longer)
+        .where(F.col("difference") <= max_difference)
+        .select(
+            "one.country", "one.city", "one.client", "one.plant", "one.name",
+            F.col("other.client").alias("other_client"), F.col("other.plant").alias("other_plant"),
+            F.col("other.name").alias("other_name"), "difference",
+        )
     )

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -76,15 +76,21 @@ def item_examples(product: DataFrame, afko: DataFrame, cutoff: dt.date = DEFAULT
 
 
 def _features() -> list:
-    stages = [
-        StringIndexer(inputCol=f"{c}__cat", outputCol=f"{c}__idx", handleInvalid="keep", stringOrderType="alphabetAsc")
-        for c in CATEGORICAL
+    texts, indexes, vectors = ([f"{c}__{kind}" for c in CATEGORICAL] for kind in ("cat", "idx", "vec"))
+    return [
+        StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
+        VectorAssembler(inputCols=vectors + list(NUMERIC), outputCol="features"),
     ]
-    stages.append(
-        OneHotEncoder(inputCols=[f"{c}__idx" for c in CATEGORICAL], outputCols=[f"{c}__vec" for c in CATEGORICAL], handleInvalid="keep")
-    )
-    stages.append(VectorAssembler(inputCols=[f"{c}__vec" for c in CATEGORICAL] + list(NUMERIC), outputCol="features"))
-    return stages
+
+
+def _fit(train: DataFrame, learner) -> PipelineModel:
+    """Train on rows that are worked out once and held for the passes of the learner."""
+    train.persist()
+    try:
+        return Pipeline(stages=[*_features(), learner]).fit(train)
+    finally:
+        train.unpersist()
 
 
 def late_delivery_classifier(examples: DataFrame, seed: int = 7) -> DataFrame:
@@ -92,10 +98,7 @@ def late_delivery_classifier(examples: DataFrame, seed: int = 7) -> DataFrame:
     probability of finishing on time."""
     train = examples.where(F.col("is_train"))
     test = examples.where(~F.col("is_train"))
-    model = Pipeline(
-        stages=_features()
-        + [GBTClassifier(labelCol="on_time", featuresCol="features", maxIter=40, maxDepth=5, seed=seed)]
-    ).fit(train)
+    model = _fit(train, GBTClassifier(labelCol="on_time", featuresCol="features", maxIter=40, maxDepth=5, seed=seed))
     scored = model.transform(test)
     return scored.select(*ITEM_KEY, "on_time", vector_to_array("probability")[1].alias("p_on_time"))
 
@@ -104,8 +107,6 @@ def finish_deviation_regression(examples: DataFrame, seed: int = 7) -> DataFrame
     """Train on the training period and predict the on-time deviation in days of test items."""
     train = examples.where(F.col("is_train") & F.col("deviation").isNotNull())
     test = examples.where(~F.col("is_train"))
-    model = Pipeline(
-        stages=_features()
-        + [GBTRegressor(labelCol="deviation", featuresCol="features", maxIter=40, maxDepth=5, seed=seed, lossType="absolute")]
-    ).fit(train)
+    learner = GBTRegressor(labelCol="deviation", featuresCol="features", maxIter=40, maxDepth=5, seed=seed, lossType="absolute")
+    model = _fit(train, learner)
     return model.transform(test).select(*ITEM_KEY, "deviation", F.col("prediction").alias("predicted_deviation"))

@@ -1,20 +1,20 @@
 """The local-material product: one row per source system, material and plant, with plant name,
 prices, company and currency.
 
-Plan shape: the three large inputs (plant materials, material master, valuation) all carry
-``MATNR``, so plant materials and valuations are hash-partitioned on ``MATNR`` once, up front. That
-one partitioning satisfies the join with the master, the join on (client, material, valuation
-area), the valuation survivor window on (material, area) and the final grouping on (system,
-material, plant): the large side crosses the network once instead of once per join. The plant,
-valuation-area and company tables are small, fixed-size lookups that Spark broadcasts under its
-size threshold (a check on plan statistics, re-checked at run time by adaptive execution); above
-it they are sort-merge joined.
+Plan shape: the three large inputs (plant materials, material master, valuation) are joined on
+``MATNR`` alone. Valuations are first reduced to their survivors and folded into one row per
+material, a map by client and valuation area, so that the exchange of the plant materials for the
+join with the master also serves the valuations and the final grouping on (system, material,
+plant). The plant, valuation-area and company tables are small, fixed-size lookups that Spark
+broadcasts under its size threshold (a check on plan statistics, re-checked at run time by adaptive
+execution); above it they are sort-merge joined.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from erpweave.functions import rules
 from erpweave.operators.conform import harmonize
@@ -42,42 +42,62 @@ def stage_material_inputs(
     return {
         "marc": staging.stage_plant_material(marc, drop_repeats=drop_repeated_plant_rows),
         "mara": staging.stage_material_master(mara, global_number_column),
-        "mbew": staging.stage_material_valuation(mbew, cluster_by="MATNR"),
+        "mbew": staging.stage_material_valuation(mbew),
         "t001w": staging.stage_plants(t001w),
         "t001k": staging.stage_valuation_areas(t001k),
         "t001": staging.stage_company_codes(t001),
     }
 
 
+def valuations_by_material(valuation: DataFrame) -> DataFrame:
+    """One row per material with ``__valuations``, its staged valuations by client and area.
+
+    The map holds at most one entry per valuation area, of which there is a fixed number. A
+    second valuation for the same client, material and area is an error.
+    """
+    values = [c for c in valuation.columns if c not in ("MANDT", "MATNR", "BWKEY")]
+    entry = F.struct(F.struct("MANDT", "BWKEY"), F.struct(*values))
+    complete = valuation.dropna(subset=["MANDT", "MATNR", "BWKEY"])
+    return complete.groupBy("MATNR").agg(F.map_from_entries(F.collect_list(entry)).alias("__valuations"))
+
+
 def join_local_material(staged: dict[str, DataFrame]) -> DataFrame:
     """Chain each staged plant-material row to its lookups, all left joins in key order:
     material (``MATNR``), plant (client from the material, ``WERKS``), valuation (client,
     material, valuation area from the plant), company (client, area) and currency (client,
-    company). Null keys never match; repeated lookup keys multiply rows."""
+    company). Null keys never match; repeated lookup keys multiply rows, but for valuations, which
+    are unique."""
+    valuation = F.try_element_at("__valuations", F.struct("MANDT", "BWKEY"))
+    values = [c for c in staged["mbew"].columns if c not in ("MANDT", "MATNR", "BWKEY")]
     return (
         staged["marc"]
-        .repartition("MATNR")
         .join(staged["mara"], on="MATNR", how="left")
         .join(staged["t001w"], on=["MANDT", "WERKS"], how="left")
-        .join(staged["mbew"], on=["MANDT", "MATNR", "BWKEY"], how="left")
+        .join(valuations_by_material(staged["mbew"]), on="MATNR", how="left")
+        .withColumn("__valuation", valuation)
+        .withColumns({c: F.col(f"__valuation.{c}") for c in values})
+        .drop("__valuations", "__valuation")
         .join(staged["t001k"], on=["MANDT", "BWKEY"], how="left")
         .join(staged["t001"], on=["MANDT", "BUKRS"], how="left")
     )
 
 
 def enrich_local_material(joined: DataFrame, system_name: str = DEFAULT_SYSTEM) -> DataFrame:
-    """Derive labels and keys, map onto the shared schema, then keep one row per system,
-    material and plant with ``no_of_duplicates``, the number of joined rows it stood for.
-    The survivor is the least row by the product columns in order, nulls last."""
+    """Derive labels and keys, keep one row per system, material and plant with
+    ``no_of_duplicates``, the number of joined rows it stood for, and map it onto the shared
+    schema. The survivor is the least row by the product columns in order, nulls last; columns
+    that the joined rows don't fill take no part."""
     derived = {
         "mtl_plant_emd": rules.joined_key("-", "WERKS", "NAME1"),
         "global_mtl_id": rules.global_material_id("MATNR", "global_material_number"),
         "primary_key_intra": rules.joined_key("-", "MATNR", "WERKS"),
         "primary_key_inter": rules.joined_key("-", "SOURCE_SYSTEM_ERP", "MATNR", "WERKS"),
     }
-    product = harmonize(joined, PRODUCT_SCHEMA, MATERIAL_RENAMES, {"system_name": system_name}, derived)
-    order = [c for c in PRODUCT_SCHEMA.fieldNames() if c not in MATERIAL_KEY and c != "no_of_duplicates"]
-    return collapse_by_key(product, MATERIAL_KEY, order, "no_of_duplicates")
+    filled = {MATERIAL_RENAMES.get(c, c) for c in joined.columns} | derived.keys()
+    rows = harmonize(joined, StructType([f for f in PRODUCT_SCHEMA if f.name in filled]), MATERIAL_RENAMES, derived=derived)
+    order = [c for c in rows.columns if c not in MATERIAL_KEY]
+    survivors = collapse_by_key(rows, MATERIAL_KEY, order, "no_of_duplicates")
+    return harmonize(survivors, PRODUCT_SCHEMA, constants={"system_name": system_name})
 
 
 def local_material(

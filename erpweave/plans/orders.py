@@ -69,13 +69,18 @@ def enrich_process_order(joined: DataFrame) -> DataFrame:
 
 
 def stage_order_inputs(
-    afko: DataFrame, afpo: DataFrame, aufk: DataFrame, mara: DataFrame, as_of: dt.date | str | None = None
+    afko: DataFrame,
+    afpo: DataFrame,
+    aufk: DataFrame,
+    mara: DataFrame,
+    as_of: dt.date | str | None = None,
+    global_number_column: str = "ZZMDGM",
 ) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
     return (
         staging.stage_order_headers(afko, as_of),
         staging.stage_order_items(afpo),
         staging.stage_order_master(aufk),
-        staging.stage_order_material(mara),
+        staging.stage_order_material(mara, global_number_column),
     )
 
 
@@ -86,9 +91,10 @@ def order_rows(
     mara: DataFrame,
     as_of: dt.date | str | None = None,
     cdpos: DataFrame | None = None,
+    global_number_column: str = "ZZMDGM",
 ) -> DataFrame:
     """Staged, joined and enriched order rows, before mapping onto the shared schema."""
-    headers, items, master, materials = stage_order_inputs(afko, afpo, aufk, mara, as_of)
+    headers, items, master, materials = stage_order_inputs(afko, afpo, aufk, mara, as_of, global_number_column)
     return enrich_process_order(join_process_order(headers, items, master, materials, cdpos))
 
 
@@ -99,10 +105,12 @@ def process_order(
     mara: DataFrame,
     system_name: str = DEFAULT_SYSTEM,
     as_of: dt.date | str | None = None,
+    global_number_column: str = "ZZMDGM",
 ) -> DataFrame:
     """Raw order header, item, master and material extracts to the process-order product in
-    the shared 45-column schema. Material-only columns are null."""
-    rows = order_rows(afko, afpo, aufk, mara, as_of)
+    the shared 45-column schema. Material-only columns are null. ``global_number_column`` is the
+    field in which this system carries the global material number."""
+    rows = order_rows(afko, afpo, aufk, mara, as_of, global_number_column=global_number_column)
     return harmonize(rows, PRODUCT_SCHEMA, ORDER_RENAMES, {"system_name": system_name})
 
 

@@ -162,18 +162,17 @@ def extract_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def quarantine(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every failing value: table, field, the raw value and the row's other fields as JSON."""
+    """Every failing value: table, field, the raw value and its whole row as JSON. Each table is
+    read once for all its fields."""
     parts = []
     for table, fields in _field_checks().items():
         df = tables[table]
-        row = F.to_json(F.struct(*[F.col(c) for c in df.columns]))
-        for col, kind in fields:
-            parts.append(
-                df.where(F.col(col).isNotNull() & ~_is_valid(col, kind)).select(
-                    F.lit(table).alias("table_name"), F.lit(col).alias("column_name"),
-                    F.col(col).cast(StringType()).alias("raw_value"), row.alias("row"),
-                )
-            )
+        value = lambda col: F.struct(F.lit(col).alias("column_name"), F.col(col).cast(StringType()).alias("raw_value"))
+        values = [F.when(F.col(col).isNotNull() & ~_is_valid(col, kind), value(col)) for col, kind in fields]
+        failed = df.select(
+            F.explode(F.array_compact(F.array(*values))).alias("value"), F.to_json(F.struct(*df.columns)).alias("row")
+        )
+        parts.append(failed.select(F.lit(table).alias("table_name"), "value.*", "row"))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -183,6 +182,20 @@ def validated(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns({c: F.when(_is_valid(c, k), F.col(c)) for c, k in fields})
 
 
+def write_validated(tables: Mapping[str, DataFrame], folder: str, mode: str = "errorifexists") -> DataFrame:
+    """Write what validation finds under ``folder`` and return the counts of ``extract_validation``.
+
+    ``quarantine`` holds every failing value with its row, ``field_checks`` the counts, and
+    ``validated/<table>`` each table with failing values nulled, for the jobs that come after.
+    """
+    quarantine(tables).write.mode(mode).parquet(f"{folder}/quarantine")
+    for name, df in tables.items():
+        validated(df, name).write.mode(mode).parquet(f"{folder}/validated/{name}")
+    checks = extract_validation(tables)
+    checks.write.mode(mode).parquet(f"{folder}/field_checks")
+    return checks.sparkSession.read.parquet(f"{folder}/field_checks")
+
+
 # Order date fields classified by format.
 ORDER_DATE_FIELDS = (
     ("afko", ("GSTRP", "GLTRP", "GSTRS", "GSTRI", "GLTRI", "FTRMI")),
