@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+import re
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Licence notices as they are commonly written, by SPDX identifier.
@@ -44,52 +49,159 @@ TEMPLATES = [
 ]
 
 
-def word_bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words, in lower case and without punctuation."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    pairs = F.arrays_zip(F.slice(words, 1, F.greatest(F.size(words) - 1, F.lit(0))).alias("a"), F.slice(words, 2, F.size(words)).alias("b"))
-    return F.array_distinct(F.transform(pairs, lambda p: F.concat_ws(" ", p["a"], p["b"])))
+_words = re.compile(r"[^\W_]+")
+_HITS = "array<struct<n:int,at:int,gram:string>>"
+
+
+def word_pairs(text: str) -> list[str]:
+    """The pairs of neighbouring words, in lower case and without punctuation."""
+    words = _words.findall(text.lower())
+    return [f"{a} {b}" for a, b in zip(words, words[1:])]
 
 
-def template_table(spark: SparkSession, templates: list[tuple[str, str]], similarity: float) -> DataFrame:
-    """Templates by the numbers of bigrams that a passage may have and still reach ``similarity``.
+@dataclass
+class Template:
+    """A licence notice, and how much of it a passage must hold to reach a similarity.
 
-    Dice is at most 2 * min / (a + b) for sizes a and b, which bounds their ratio.
+    Dice is at most 2 * shared / (shared + pairs), which gives the least number of shared pairs. Of
+    the ``telling`` pairs, the longest and so mostly the rarest, every such passage has at least one.
     """
-    ratio = similarity / (2 - similarity)
-    rows = [(n, license_id, text) for n, (license_id, text) in enumerate(templates)]
-    grams = spark.createDataFrame(rows, "template int, license_id string, notice string").withColumn("template_bigrams", word_bigrams(F.col("notice")))
-    size = F.size("template_bigrams")
-    return grams.select(
-        "template",
-        "license_id",
-        "template_bigrams",
-        F.explode(F.sequence(F.ceil(size * ratio).cast("int"), F.floor(size / ratio).cast("int"))).alias("n_bigrams"),
-    )
+
+    license_id: str
+    pairs: list[str]
+    telling: list[str]
+    least: int
+    longest: int
+
+    @classmethod
+    def of(cls, license_id: str, notice: str, similarity: float) -> Template:
+        every = word_pairs(notice)
+        pairs = list(dict.fromkeys(every))
+        ratio = similarity / (2 - similarity)
+        least = max(math.ceil(len(pairs) * ratio - 1e-9), 1)
+        telling = sorted(pairs, key=lambda pair: (-len(pair), pair))[: len(pairs) - least + 1]
+        return cls(license_id, pairs, telling, least, math.floor(len(every) / ratio + 1e-9))
+
+
+def with_value(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` worked out once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def template_pairs(text: Column, templates: list[Template]) -> Column:
+    """Where the text has word pairs of a template: their number among these, first word and pair."""
+    known = sorted({pair for t in templates for pair in t.pairs})
+
+    def found(words: Column) -> Column:
+        pairs = F.zip_with(words, F.slice(words, 2, F.size(words)), lambda a, b: F.lower(F.concat_ws(" ", a, b)))
+        at = F.transform(pairs, lambda pair, at: F.when(pair.isin(known), F.struct(at.alias("at"), pair.alias("gram"))))
+        return F.transform(F.filter(at, lambda x: x.isNotNull()), lambda x, n: F.struct(n.alias("n"), x["at"].alias("at"), x["gram"].alias("gram")))
+
+    return with_value(F.split(text, r"[^\p{L}\p{N}]+"), found).cast(_HITS)
+
+
+def template_runs(hits: Column, template: Column, similarity: float) -> Column:
+    """The best run of words from each place where one like ``template`` can start.
+
+    A run starts where a stretch of the template's pairs starts, as a longer part of such a stretch
+    is never worse. Runs are rated by 2 * shared - similarity * (sizes), which is how far they exceed
+    the threshold, so a long notice wins over a short one that it contains.
+    """
+    size = F.size(template["pairs"])
+
+    def from_start(mine: Column, start: Column) -> Column:
+        def ends(part: Column) -> Column:
+            grams = F.transform(part, lambda hit: hit["gram"])
+            first_seen = with_value(grams, lambda seen: F.filter(part, lambda hit, k: F.array_position(seen, hit["gram"]) == k + 1))
+
+            def rated(hit: Column, k: Column) -> Column:
+                shared = k + 1
+                others = (hit["at"] - start["at"]) - (hit["n"] - start["n"])
+                sizes = shared + others + size
+                return F.struct(
+                    (2 * shared - similarity * sizes).alias("excess"),
+                    (2 * shared / sizes).alias("similarity"),
+                    (-template["number"]).alias("order"),
+                    start["at"].alias("first"),
+                    # pairs that the run had before may follow without a gap
+                    (hit["at"] + 1 + F.size(F.filter(part, lambda x: (x["n"] > hit["n"]) & (x["at"] - hit["at"] == x["n"] - hit["n"])))).alias("last"),
+                    template["license_id"].alias("license_id"),
+                )
+
+            return F.array_max(F.transform(first_seen, rated))
+
+        return with_value(F.slice(mine, start["n"] + 1, template["longest"]), ends)
+
+    def runs(mine: Column) -> Column:
+        def can_start(hit: Column, n: Column) -> Column:
+            fresh = (n == 0) | (F.get(mine, n - 1)["at"] + 1 < hit["at"])
+            return fresh & (F.get(mine, n + template["least"] - 1)["at"] - hit["at"] < template["longest"])
+
+        return F.transform(F.filter(mine, can_start), lambda start: from_start(mine, start))
+
+    of_template = F.filter(hits, lambda hit: F.array_contains(template["pairs"], hit["gram"]))
+    numbered = F.transform(of_template, lambda hit, n: F.struct(n.alias("n"), hit["at"].alias("at"), hit["gram"].alias("gram")))
+    return F.filter(with_value(numbered, runs), lambda run: run["similarity"] >= similarity)
+
+
+def without_overlaps(runs: Column) -> Column:
+    """The best runs of a text, none of which shares a word with a better one."""
+
+    def add(kept: Column, run: Column) -> Column:
+        meets = F.exists(kept, lambda other: (run["first"] <= other["last"]) & (other["first"] <= run["last"]))
+        return F.when(meets, kept).otherwise(F.concat(kept, F.array(run)))
+
+    return with_value(F.sort_array(runs, asc=False), lambda best: F.aggregate(best, F.slice(best, 1, 0), add))
 
 
 def license_notices(documents: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, similarity: float = 0.8) -> DataFrame:
     """Passages that match a licence template.
 
-    Every line of every text is compared, and every paragraph of several lines, in case a notice
-    was wrapped. A passage meets only the templates whose size allows ``similarity``. Returns
-    ``doc_id``, ``kind`` (line or paragraph), ``passage`` (its number in the text, from 0),
-    ``license_id``, ``similarity`` and the ``notice`` as it stands: the best template for each
-    passage, the first listed of equals. Texts without a notice, null and empty ones give no rows.
+    A passage is any run of neighbouring words, in the middle of a line or across line breaks and
+    comment signs. Of passages that overlap, the best one counts, and for equal templates the first
+    listed. Returns ``doc_id``, ``kind`` (line, or paragraph if the notice is wrapped), ``passage``
+    (the number of the line or paragraph where it starts, from 0), ``position`` (characters before
+    it), ``license_id``, ``similarity`` and the ``notice`` as it stands. Texts without a notice, null
+    and empty ones give no rows.
     """
-    spark = documents.sparkSession
-    table = template_table(spark, templates, similarity)
-    texts = documents.select("doc_id", "text")
-    lines = texts.select("doc_id", F.lit("line").alias("kind"), F.posexplode(F.split("text", r"\r?\n")).alias("passage", "notice"))
-    paragraphs = (
-        texts.where(F.col("text").rlike(r"\n\s*\n"))
-        .select("doc_id", F.lit("paragraph").alias("kind"), F.posexplode(F.split("text", r"\n\s*\n")).alias("passage", "notice"))
-        .where(F.trim("notice").contains("\n"))
+    known = [Template.of(license_id, notice, similarity) for license_id, notice in templates]
+    telling = sorted({pair for t in known for pair in t.telling})
+    # one row with the fixed list of notices, some kilobytes
+    table = documents.sparkSession.createDataFrame(
+        [([(n, t.license_id, t.pairs, t.telling, t.least, t.longest) for n, t in enumerate(known)],)],
+        "templates array<struct<number:int,license_id:string,pairs:array<string>,telling:array<string>,least:int,longest:int>>",
+    )
+    hits = with_value(
+        template_pairs(F.col("text"), known),
+        lambda found: F.when(F.exists(found, lambda hit: hit["gram"].isin(telling)), F.array(found)),
+    )
+    # exploding keeps the steps apart, so that none is worked out twice
+    likely = documents.select("doc_id", "text", F.explode(hits).alias("hits")).crossJoin(F.broadcast(table))
+
+    def all_runs(grams: Column) -> Column:
+        possible = F.filter("templates", lambda t: F.arrays_overlap(t["telling"], grams))
+        return F.flatten(F.transform(possible, lambda t: template_runs(F.col("hits"), t, similarity)))
+
+    runs = with_value(F.transform("hits", lambda hit: hit["gram"]), all_runs)
+    found = likely.select("doc_id", "text", F.explode(without_overlaps(runs)).alias("run"))
+    # every word with what follows it up to the next one
+    pieces = F.split("text", r"(?<=[^\p{L}\p{N}])(?=[\p{L}\p{N}])")
+    first, last = F.col("run.first"), F.col("run.last")
+
+    def cut(words: Column) -> Column:
+        ending = F.regexp_extract(words[last], r"^\S*", 0)
+        notice = F.concat(F.array_join(F.slice(words, first + 1, last - first), ""), ending)
+        return F.array(F.struct(F.array_join(F.slice(words, 1, first), "").alias("before"), notice.alias("notice")))
+
+    placed = found.select("doc_id", "run", F.inline(with_value(pieces, cut)))
+    wrapped = F.col("notice").contains("\n")
+    passage = F.when(wrapped, F.size(F.split("before", r"\n\s*\n"))).otherwise(F.size(F.split("before", r"\n"))) - 1
+    return placed.select(
+        "doc_id",
+        F.when(wrapped, "paragraph").otherwise("line").alias("kind"),
+        passage.alias("passage"),
+        F.length("before").alias("position"),
+        "run.license_id",
+        "run.similarity",
+        "notice",
     )
-    passages = lines.unionByName(paragraphs).withColumn("bigrams", word_bigrams(F.col("notice"))).withColumn("n_bigrams", F.size("bigrams"))
-    shared = F.size(F.array_intersect("bigrams", "template_bigrams"))
-    dice = 2 * shared / (F.size("bigrams") + F.size("template_bigrams"))
-    # the templates are a fixed list of notices, a few kilobytes
-    matches = passages.join(F.broadcast(table), on="n_bigrams").withColumn("similarity", dice).where(F.col("similarity") >= similarity)
-    best = F.max_by(F.struct("license_id", "similarity", "notice"), F.struct("similarity", -F.col("template")))
-    return matches.groupBy("doc_id", "kind", "passage").agg(best.alias("best")).select("doc_id", "kind", "passage", "best.*")

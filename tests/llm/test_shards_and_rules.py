@@ -62,6 +62,20 @@ def test_notices_are_found_when_slightly_changed(spark):
     assert all(0.8 <= r.similarity <= 1 for r in found)
 
 
+CC0 = "To the extent possible under law, the author has\n{}waived all copyright and related rights to this work."
+
+
+def test_wrapped_notices_are_found_without_blank_lines(spark):
+    rows = [
+        (1, CC0.format(""), None),
+        (2, "some text\n" + CC0.format("") + "\nmore text", None),
+        (3, "# tool.py, part of the tools for things\n# " + CC0.format("# ") + "\n# Written for the test of long headers\n\ncode", None),
+    ]
+    found = license_notices(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.license_id, r.similarity) for r in found) == [(i, "CC0-1.0", 1.0) for i in (1, 2, 3)]
+    assert {r.doc_id: r.notice for r in found} == {1: CC0.format(""), 2: CC0.format(""), 3: CC0.format("# ")}
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
