@@ -76,6 +76,19 @@ def test_wrapped_notices_are_found_without_blank_lines(spark):
     assert {r.doc_id: r.notice for r in found} == {1: CC0.format(""), 2: CC0.format(""), 3: CC0.format("# ")}
 
 
+def test_notices_are_found_in_the_middle_of_a_line(spark):
+    rows = [
+        (1, "Copyright 2020 Jane Doe. Released under the MIT License.", None),
+        (2, "Copyright 2020 Jane Doe. Licensed under the Apache License, Version 2.0.", None),
+        (3, "one\nA long line of prose. All rights reserved. It goes on, released under the MIT License, and on and on.", None),
+    ]
+    found = license_notices(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r.doc_id, r.passage, r.license_id, r.similarity) for r in found) == [
+        (1, 0, "MIT", 1.0), (2, 0, "Apache-2.0", 1.0), (3, 1, "MIT", 1.0), (3, 1, "Proprietary", 1.0),
+    ]
+    assert all(rows[r.doc_id - 1][1][r.position :].startswith(r.notice) for r in found)
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
