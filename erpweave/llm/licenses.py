@@ -10,7 +10,65 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Licence notices as they are commonly written, by SPDX identifier.
+# Licence notices as they are commonly written, by SPDX identifier: short statements, the headers of
+# source files, and the licence texts. Of headers and of texts over a page long, the part that tells
+# one licence and version from the others is used, since they share the rest.
+_BSD_2 = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    "the following conditions are met: 1. Redistributions of source code must retain the above copyright notice, "
+    "this list of conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the "
+    "above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
+    "materials provided with the distribution."
+)
+_BSD_NAMES = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission."
+)
+_BSD_ADVERTISING = (
+    "3. All advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement: This product includes software developed by the organization."
+)
+_GNU = [
+    ("GPL-2.0", "General", "2", "June 1991"),
+    ("GPL-3.0", "General", "3", "29 June 2007"),
+    ("LGPL-2.0", "Library General", "2", "June 1991"),
+    ("LGPL-2.1", "Lesser General", "2.1", "February 1999"),
+    ("LGPL-3.0", "Lesser General", "3", "29 June 2007"),
+    ("AGPL-3.0", "Affero General", "3", "19 November 2007"),
+]
+_CREATIVE_COMMONS = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+_CREATIVE_COMMONS_VERSIONS = [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic")]
+
+
+def _gnu_notices(license_id: str, name: str, version: str, date: str) -> list[tuple[str, str]]:
+    title = f"GNU {name} Public License"
+    return [
+        (license_id, f"This work is licensed under the {title}, version {version}."),
+        (license_id, f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} "
+                     f"as published by the Free Software Foundation, either version {version} of the License, or (at your "
+                     "option) any later version."),
+        (license_id, f"This program is free software: you can redistribute it and/or modify it under the terms of the {title} "
+                     f"version {version} as published by the Free Software Foundation."),
+        (license_id, f"{title} Version {version}, {date}"),
+    ]
+
+
+def _creative_commons_notices(short: str, name: str, version: str, area: str) -> list[tuple[str, str]]:
+    license_id, title = f"CC-{short}-{version}", f"Creative Commons {name} {version} {area}"
+    notices = [f"Licensed under CC {short} {version}.", f"This work is licensed under a {title} License."]
+    if version == "4.0":
+        notices.append("By exercising the Licensed Rights (defined below), You accept and agree to be bound by the terms and "
+                       f"conditions of this {title} Public License (\"Public License\").")
+    return [(license_id, notice) for notice in notices]
+
+
 TEMPLATES = [
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the terms of the MIT license."),
@@ -25,25 +83,28 @@ TEMPLATES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file "
                    "except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("BSD-2-Clause", "Released under the 2-Clause BSD License."),
+    ("BSD-2-Clause", _BSD_2),
     ("BSD-3-Clause", "Released under the 3-Clause BSD License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the "
                      "LICENSE file."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                "GNU General Public License as published by the Free Software Foundation, either version 3 of "
-                "the License, or (at your option) any later version."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("BSD-3-Clause", f"{_BSD_2} 3. {_BSD_NAMES}"),
+    ("BSD-4-Clause", f"{_BSD_2} {_BSD_ADVERTISING} 4. {_BSD_NAMES}"),
+    *[notice for family in _GNU for notice in _gnu_notices(*family)],
+    ("MPL-1.1", "The contents of this file are subject to the Mozilla Public License Version 1.1 (the \"License\"); you may "
+                "not use this file except in compliance with the License."),
+    ("MPL-1.1", "Mozilla Public License Version 1.1 1. Definitions."),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
     ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
+    ("CC0-1.0", "CC0 1.0 Universal Creative Commons Corporation is not a law firm and does not provide legal services."),
+    *[
+        notice
+        for version in _CREATIVE_COMMONS_VERSIONS
+        for kind in _CREATIVE_COMMONS
+        for notice in _creative_commons_notices(*kind, *version)
+    ],
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Proprietary", "All rights reserved."),
 ]

@@ -10,7 +10,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from erpweave.llm.language import detect_languages, learn_languages
-from erpweave.llm.licenses import license_notices
+from erpweave.llm.licenses import TEMPLATES, license_notices
 from erpweave.llm.mixing import copies, mixing_rates
 from erpweave.llm.quality import quality_verdicts
 from erpweave.llm.sharding import jump_shard, shard_digest, shard_documents, write_shards
@@ -89,6 +89,21 @@ def test_notices_are_found_in_the_middle_of_a_line(spark):
     assert all(rows[r.doc_id - 1][1][r.position :].startswith(r.notice) for r in found)
 
 
+GNU_HEADER = """/* This {} is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU {} Public License
+ * as published by the Free Software Foundation; either version {}
+ * of the License, or (at your option) any later version.
+ * If not, see <https://www.gnu.org/licenses/>. */"""
+
+
+def test_versions_of_a_licence_are_told_apart(spark):
+    headers = [("GPL-2.0", "program", "General", "2"), ("GPL-3.0", "program", "General", "3"), ("LGPL-2.1", "library", "Lesser General", "2.1")]
+    texts = [(license_id, GNU_HEADER.format(*parts)) for license_id, *parts in headers] + TEMPLATES
+    found = license_notices(spark.createDataFrame([(i, text, None) for i, (_, text) in enumerate(texts)], DOCS)).collect()
+    assert sorted((r.doc_id, r.license_id) for r in found) == [(i, license_id) for i, (license_id, _) in enumerate(texts)]
+    assert any("Redistribution and use in source and binary forms" in r.notice for r in found)
+
+
 def _counts(text):
     words = re.findall(r"[^\x20\x09-\x0D]+", text)
     windows = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
