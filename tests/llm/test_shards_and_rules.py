@@ -132,6 +132,23 @@ def test_a_failing_host_takes_its_documents_along(spark):
     assert got[400].kept
 
 
+def test_a_host_is_blamed_for_symbols_repeated_lines_and_odd_words(spark):
+    # texts made up to break one rule each, none of which fails a document by itself
+    good = " ".join(f"word{i}" for i in range(40))
+    junk = {
+        "symbols": " ".join(f"word{i} #|$" for i in range(40)),
+        "lines": "\n".join(f"again\nonly{i}" for i in range(20)),
+        "short": " ".join(chr(97 + i % 26) + chr(97 + i // 26) for i in range(40)),
+        "long": " ".join(f"averyveryverylongword{i}" for i in range(40)),
+    }
+    texts = {"fine": good} | junk
+    rows = [(i, texts[host], host) for i, host in enumerate(host for host in texts for _ in range(50))]
+    rows += [(1_000 + i, good, f"fine{i % 8}") for i in range(400)]
+    got = quality_verdicts(spark.createDataFrame(rows, DOCS)).collect()
+    assert not any(r.base_failed for r in got)
+    assert {r.host for r in got if not r.kept} == set(junk)
+
+
 WORDS = {"en": ["the", "house", "weather", "shines", "thing"], "de": ["das", "haus", "wetter", "scheint", "ding"]}
 
 
