@@ -25,24 +25,39 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def sampled(labelled: DataFrame, max_documents: int) -> DataFrame:
-    """At most about ``max_documents`` rows, chosen by a hash of doc_id."""
-    share = max_documents / max(labelled.count(), 1)
-    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
+def sample_sizes(sizes: dict, most_each: int) -> dict:
+    """How many rows to take of each label: ``most_each`` or all, and what rare labels leave over goes to the others."""
+    left, taken = most_each * len(sizes), {}
+    for i, (label, size) in enumerate(sorted(sizes.items(), key=lambda item: item[1])):
+        taken[label] = min(size, left // (len(sizes) - i))
+        left -= taken[label]
+    return taken
+
+
+def sampled(labelled: DataFrame, label: str, most_each: int) -> tuple[DataFrame, dict]:
+    """About ``most_each`` rows of every label or all it has, chosen by a hash of doc_id, and the labels' full sizes."""
+    sizes = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
+    if not sizes:
+        return labelled, sizes
+    kind = labelled.schema[label].dataType
+    shares = F.create_map(*[x for k, n in sample_sizes(sizes, most_each).items() for x in (F.lit(k).cast(kind), F.lit(1_000_000 * n / sizes[k]))])
+    return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col(label)]), sizes
 
 
 def learn_languages(
-    labelled: DataFrame, max_documents: int = 10_000, max_words: int = 100_000, max_grams: int = 100_000
+    labelled: DataFrame, documents_each: int = 2_500, max_words: int = 100_000, max_grams: int = 100_000
 ) -> LanguageModel:
     """Count words and n-grams by language in ``text`` and ``lang``.
 
-    The counts come from about ``max_documents`` documents; the ``max_words`` and ``max_grams`` most
-    frequent ones are kept, which bounds the model. Rows without a language are left out.
+    The counts come from about ``documents_each`` documents of every language, or all if it has fewer.
+    The ``max_words`` and ``max_grams`` terms with the largest share of any language are kept, which
+    bounds the model without regard to how common a language is. Rows without a language are left out.
     """
-    sample = sampled(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), max_documents)
+    sample, _ = sampled(labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()), "lang", documents_each)
     words = sample.select("lang", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)"), 1)).alias("word"))
     counts = words.groupBy("word", "lang").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+    sizes = {r["lang"]: r["n"] for r in counts.groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    languages = sorted(sizes)
     marked = F.concat(F.lit("^"), "word", F.lit("$"))
 
     def pieces(k: int) -> Column:
@@ -54,8 +69,9 @@ def learn_languages(
     weights = [np.zeros((0, len(languages)))]
     for table, most in ((counts, max_words), (grams, max_grams)):
         by_language = [F.sum(F.when(F.col("lang") == lang, F.col("n")).otherwise(0)).alias(f"n{i}") for i, lang in enumerate(languages)]
-        total = F.sum("n").alias("total")
-        top = table.groupBy("word").agg(total, *by_language).where(F.col("total") > 1).orderBy(F.desc("total"), "word").limit(most).toArrow()
+        share = F.array_max(F.array(F.lit(0.0), *[F.col(f"n{i}") / sizes[lang] for i, lang in enumerate(languages)]))
+        repeated = table.groupBy("word").agg(F.sum("n").alias("total"), *by_language).where(F.col("total") > 1)
+        top = repeated.orderBy(share.desc(), F.desc("total"), "word").limit(most).toArrow()
         found = np.stack([top[f"n{i}"].to_numpy() for i in range(len(languages))], axis=1) if languages else np.zeros((0, 0))
         logs = np.log((found + 0.5) / (found.sum(axis=0) + 0.5 * (len(found) + 1)))
         terms += top["word"].to_pylist()

@@ -119,10 +119,14 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98,
 def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 1_000, max_voters: int = 400) -> ToxicityModel:
     """Train on ``text`` and ``toxic`` (0 or 1) of at most about ``max_documents`` labelled documents.
 
+    Up to half of them are kept for either label, so that rare toxic examples aren't thinned out with
+    the clean ones; the intercept then puts the labels' real shares back.
     Rows without a label or text are left out. Without a toxic and a clean example, the lexicon
     alone decides.
     """
-    sample = sampled(labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull()), max_documents).select("toxic", "text").checkpoint()
+    usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
+    sample, sizes = sampled(usable, "toxic", max_documents // 2)
+    sample = sample.select("toxic", "text").checkpoint()
     terms = candidate_terms(sample, max_terms)
 
     @F.pandas_udf("map<int,int>")
@@ -143,6 +147,7 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms:
     votes = votes[:, chosen]
     # whole labels: with shares as targets, texts with many insults would hold each insult's weight down
     weights = fit_logistic(votes, (posterior_labels(votes, labels) >= 0.5).astype(float), penalty=0.01)
+    weights[-1] += np.log(sizes[1] / sizes[0]) - np.log(labels.sum() / (labels == 0).sum())
     return ToxicityModel([(terms[v // len(LEVELS)], LEVELS[v % len(LEVELS)]) for v in chosen.tolist()], weights)
 
 

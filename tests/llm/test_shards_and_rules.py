@@ -9,7 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from erpweave.llm.language import detect_languages, learn_languages
+from erpweave.llm.language import detect_languages, learn_languages, sampled
 from erpweave.llm.licenses import TEMPLATES, license_notices
 from erpweave.llm.mixing import copies, mixing_rates
 from erpweave.llm.quality import quality_verdicts
@@ -163,6 +163,24 @@ def test_languages_of_known_and_unknown_words(spark):
     assert all(0 <= score <= 1 for _, score in got.values())
 
 
+def test_rare_labels_are_sampled_whole(spark):
+    rows = spark.range(20_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 20, "rare").otherwise("common").alias("label"))
+    sample, sizes = sampled(rows, "label", 500)
+    taken = {r.label: r["count"] for r in sample.groupBy("label").count().collect()}
+    assert sizes == {"rare": 20, "common": 19_980}
+    assert taken["rare"] == 20 and 850 < taken["common"] < 1_110
+
+
+def test_a_rare_language_keeps_its_words(spark):
+    shared_folder(spark)
+    rng = random.Random(8)
+    rows = [(i, " ".join(f"{rng.choice('abcdefgh')}{rng.choice('abcdefgh')}" for _ in range(30)), "en") for i in range(2_000)]
+    rows += [(2_000 + i, " ".join(rng.choices(WORDS["de"], k=30)), "de") for i in range(5)]
+    train = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = learn_languages(train, max_words=20)
+    assert set(WORDS["de"]) <= set(model.terms)
+
+
 def test_toxicity_is_learned_from_words_and_their_beginnings(spark):
     shared_folder(spark)
     rng = random.Random(6)
