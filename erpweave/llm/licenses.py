@@ -29,6 +29,7 @@ _BSD_ADVERTISING = (
     "acknowledgement: This product includes software developed by the organization."
 )
 _GNU = [
+    ("GPL-1.0", "General", "1", "February 1989"),
     ("GPL-2.0", "General", "2", "June 1991"),
     ("GPL-3.0", "General", "3", "29 June 2007"),
     ("LGPL-2.0", "Library General", "2", "June 1991"),
