@@ -35,13 +35,20 @@ def style(text: str | None) -> list[float]:
 
 
 def learn_domains(labelled: DataFrame, domains: list[int], max_documents: int = 20_000) -> np.ndarray:
-    """One row of weights per domain, from ``text`` and ``domain`` of at most about ``max_documents`` rows."""
-    known = sampled(labelled.where(F.col("domain").isin(domains)), max_documents)
+    """One row of weights per domain, from ``text`` and ``domain`` of at most about ``max_documents`` rows.
+
+    Each domain can fill its part of them, however rare it is; its rows count by its real share.
+    """
+    known, sizes = sampled(labelled.where(F.col("domain").isin(domains)), "domain", max_documents // max(len(domains), 1))
     rows = known.select("domain", styles("text").alias("style")).collect()
     features = np.array([r["style"] for r in rows], float).reshape(len(rows), -1)
     if not len(rows):
         return np.zeros((len(domains), len(style("")) + 1))
-    return np.stack([fit_logistic(features, np.array([float(r["domain"] == d) for r in rows]), 0.1) for d in domains])
+    of = np.array([r["domain"] for r in rows])
+    real = {d: sizes[d] / (of == d).sum() for d in set(of.tolist())}
+    importance = np.array([real[d] for d in of.tolist()])
+    importance /= importance.mean()
+    return np.stack([fit_logistic(features, (of == d).astype(float), 0.1, importance=importance) for d in domains])
 
 
 @F.pandas_udf(ArrayType(DoubleType()))
