@@ -4,10 +4,12 @@ from erpweave.functions.parsing import (
     normalize_text,
     parse_compact_date,
     parse_decimal,
+    parse_exact_decimal,
     parse_iso_date,
     utc_date,
     utc_midnight,
     utc_month,
+    week_monday,
 )
 from erpweave.functions.rules import (
     deletion_flag_blank,
@@ -31,6 +33,7 @@ __all__ = [
     "on_time_flag",
     "parse_compact_date",
     "parse_decimal",
+    "parse_exact_decimal",
     "parse_iso_date",
     "start_month",
     "unsplit_valuation",
@@ -38,4 +41,5 @@ __all__ = [
     "utc_midnight",
     "utc_month",
     "valid_old_number",
+    "week_monday",
 ]

@@ -36,6 +36,12 @@ def parse_decimal(c: Column | str) -> Column:
     return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("double"))
 
 
+def parse_exact_decimal(c: Column | str) -> Column:
+    """Like ``parse_decimal``, but exact to six decimal places, for sums that must cancel out."""
+    c = _col(c)
+    return F.when(c.rlike(DECIMAL_PATTERN), F.trim(c).try_cast("decimal(28,6)"))
+
+
 def is_decimal(c: Column | str) -> Column:
     return _col(c).rlike(DECIMAL_PATTERN)
 
@@ -56,6 +62,11 @@ def parse_compact_date(c: Column | str) -> Column:
     return F.when(c.rlike(COMPACT_DATE_PATTERN), F.try_to_date(c, "yyyyMMdd"))
 
 
+def week_monday(d: Column) -> Column:
+    """The Monday of the week that holds date ``d``."""
+    return F.date_trunc("week", d).cast("date")
+
+
 def utc_midnight(d: Column | str) -> Column:
     """Timestamp of midnight UTC on date ``d``, independent of the session time zone."""
     return F.timestamp_seconds(F.unix_date(_col(d)).cast("long") * SECONDS_PER_DAY)

@@ -15,10 +15,27 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from erpweave.operators import conform, merge
 from erpweave.operators.setops import multiset_difference, union_by_name
-from erpweave.plans import changes, delivery, identity, learning, material, orders, quality, sampling, staging, valuation
+from erpweave.plans import (
+    capacity,
+    changes,
+    delivery,
+    events,
+    identity,
+    landscape,
+    learning,
+    masterdata,
+    material,
+    orders,
+    quality,
+    refresh,
+    sampling,
+    staging,
+    unified,
+    valuation,
+)
 from erpweave.schema import EXTRACT_TABLES, MATERIAL_TABLES, ORDER_TABLES, PRODUCT_SCHEMA, VALUATION_SCHEMA
 from erpweave.session import new_work_folder
-from erpweave.sources import files, sinks
+from erpweave.sources import files, publications, sinks
 from erpweave.sources.tables import read_table, read_tables, table_path
 from erpweave.streaming import changes as stream_changes
 from erpweave.streaming import orders as stream_orders
@@ -404,7 +421,7 @@ def extract_to_columnar_job(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in ("marc", "afko"):
         raw = read_table(spark, data_dir, name)
         # the folder is this run's own; overwrite is what a rerun into it would do
-        folder = sinks.write_partitioned(raw, f"{root}/{name}", ["SOURCE_SYSTEM_ERP"], mode="overwrite")
+        folder = sinks.write_partitioned(raw, f"{root}/{name}", ["SOURCE_SYSTEM_ERP"], mode="overwrite", whole=True)
         back = sinks.read_partitioned(spark, folder, raw.schema)
         parts.append(
             back.groupBy(F.col("SOURCE_SYSTEM_ERP").alias("source_system_erp"))
@@ -419,7 +436,7 @@ def local_material_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_folder(spark, "local-material-target")
     for _ in range(2):
         merge.merge_into(spark, local_material_job(spark, data_dir), target, material.MATERIAL_KEY)
-    return merge.read_target(spark, target, PRODUCT_SCHEMA)
+    return merge.read_latest(spark, target, material.MATERIAL_KEY).select(*PRODUCT_SCHEMA.fieldNames())
 
 
 # Business key of process-order rows in a merged target.
@@ -431,7 +448,7 @@ def process_order_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_work_folder(spark, "process-order-target")
     for _ in range(2):
         merge.merge_into(spark, process_order_job(spark, data_dir), target, ORDER_ITEM_KEY, collapse_repeats=True)
-    return merge.read_target(spark, target, PRODUCT_SCHEMA)
+    return merge.read_latest(spark, target, ORDER_ITEM_KEY).select(*PRODUCT_SCHEMA.fieldNames())
 
 
 def product_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -493,13 +510,85 @@ def order_items_stream_enrich_job(spark: SparkSession, data_dir: str) -> DataFra
     """Arriving order items enriched into the order product."""
     output, checkpoint = stream_changes.stream_folders(new_work_folder(spark, "order-items-stream"))
     t = read_tables(spark, data_dir, ORDER_TABLES)
+    lookups = stream_orders.store_order_lookups(t, new_work_folder(spark, "order-lookups"))
     stream_orders.order_items_stream_enrich(
-        spark, _stream_source(data_dir, "afpo"), t["afpo"].schema, t["afko"], t["aufk"], t["mara"],
-        output, checkpoint, SYSTEM_LABEL, REPORTING_DATE,
+        spark, _stream_source(data_dir, "afpo"), t["afpo"].schema, lookups, output, checkpoint, SYSTEM_LABEL, REPORTING_DATE
     )
     return stream_orders.enriched_items(spark, output)
 
 
+# ------------------------------------------------------------------ capacity, events, master data
+
+
+def plant_capacity_utilization_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned load against capacity per plant, unit and week."""
+    t = read_tables(spark, data_dir, ("afpo", "plant_capacity"))
+    return capacity.plant_capacity_utilization(t["afpo"], t["plant_capacity"])
+
+
+def plant_backlog_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load beyond capacity, carried from week to week until each plant catches up."""
+    t = read_tables(spark, data_dir, ("afpo", "plant_capacity"))
+    return capacity.plant_backlog(t["afpo"], t["plant_capacity"])
+
+
+def order_event_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that happened to each production order, one row per event."""
+    t = read_tables(spark, data_dir, ("afko", "afpo", "aufk", "cdpos"))
+    return events.order_event_log(t["afko"], t["afpo"], t["aufk"], t["cdpos"])
+
+
+def order_paths_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ways orders take from creation to finish, with their frequency and duration."""
+    return events.order_paths(read_table(spark, data_dir, "afko"), read_table(spark, data_dir, "aufk"))
+
+
+def material_master_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed between two deliveries of the material master."""
+    return masterdata.material_master_drift(read_table(spark, data_dir, "mara"), read_table(spark, data_dir, "mara_next"))
+
+
+def order_alerts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open items that are overdue, lack a valid material or belong to an unknown plant."""
+    t = read_tables(spark, data_dir, ORDER_TABLES + ("t001w",))
+    return unified.order_alerts(t["afko"], t["afpo"], t["aufk"], t["mara"], t["t001w"], REPORTING_DATE)
+
+
+def unified_order_view_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order item with the plant name, company and prices of its material at its plant."""
+    return unified.unified_order_view(process_order_job(spark, data_dir), local_material_job(spark, data_dir))
+
+
+def local_material_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The published material product after the next delivery of the material master."""
+    target = new_work_folder(spark, "local-material-published")
+    tables = read_tables(spark, data_dir, MATERIAL_TABLES)
+    refresh.publish_local_material(spark, target, tables, SYSTEM_LABEL)
+    delivered = {**tables, "mara": read_table(spark, data_dir, "mara_next")}
+    refresh.refresh_local_material(spark, target, delivered, SYSTEM_LABEL)
+    return refresh.published_local_material(spark, target)
+
+
+# Two systems in one set of extracts, told apart by client: the condition on their rows and their settings.
+LANDSCAPE = (
+    ("MANDT IS DISTINCT FROM '200'", landscape.SystemSettings("system_1")),
+    ("MANDT = '200'", landscape.SystemSettings("system_2", global_number_column="ZZA_TEXT4")),
+)
+
+
+def publish_landscape_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both products of two systems published side by side, the first system twice, and read back. Each
+    product is also written as one CSV file."""
+    place = new_work_folder(spark, "landscape")
+    tables = read_tables(spark, data_dir, dict.fromkeys(MATERIAL_TABLES + ORDER_TABLES))
+    for condition, settings in (*LANDSCAPE, LANDSCAPE[0]):
+        own = {name: table.where(condition) for name, table in tables.items()}
+        landscape.publish_system(own, settings, place, REPORTING_DATE)
+    for product in (landscape.LOCAL_MATERIAL, landscape.PROCESS_ORDER):
+        publications.export_csv(spark, place, PRODUCT_SCHEMA, product, f"{place}/csv/{product}")
+    return publications.published(spark, place, PRODUCT_SCHEMA)
+
+
 # ------------------------------------------------------------------ learning
 
 

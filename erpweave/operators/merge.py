@@ -1,11 +1,13 @@
-"""Keyed upserts into a persistent table made of committed snapshots.
-
-A target folder holds ``data/<snapshot>/`` folders and a ``commits`` table. A merge reads the
-current snapshot, replaces the rows whose keys the new rows carry, inserts new keys, keeps the
-rest, writes the result as a new, uniquely named snapshot, and only then appends a commit row
-naming it. Readers always take the latest committed snapshot, so a run stopped at any point
-leaves the previous state readable and a rerun completes without partial or doubled rows.
-Reruns with the same input are idempotent.
+"""Keyed tables that are only ever appended to: upserts, streaming results and their readers.
+
+A target folder holds ``deltas/<batch>/`` folders and a ``commits`` table. Writers put the rows of a
+batch in a new, uniquely named folder and only then append a commit row naming it, so a run stopped
+at any point leaves the previous state readable and nothing already written is rewritten. Readers
+take the newest row per key over all committed batches. A complete batch holds every row of the
+table; readers start from the latest one.
+
+Nothing is ever deleted: folders from before a complete batch are no longer read and can be removed
+by whoever owns the storage.
 """
 
 from __future__ import annotations
@@ -30,6 +32,9 @@ COMMITS = StructType(
     ]
 )
 
+# First letter of the folder of a batch that holds the whole table, and of one that holds changes.
+COMPLETE, CHANGES = "c", "v"
+
 
 def _commits(spark: SparkSession, target: str) -> DataFrame | None:
     path = os.path.join(target, "commits")
@@ -39,74 +44,15 @@ def _commits(spark: SparkSession, target: str) -> DataFrame | None:
         return None
 
 
-def latest_commit(spark: SparkSession, target: str) -> tuple[int, str] | None:
-    """(version, snapshot folder) of the latest commit, or None for an empty target."""
+def latest_version(spark: SparkSession, target: str) -> int | None:
+    """The highest committed version, or None for an empty target."""
     commits = _commits(spark, target)
-    if commits is None:
-        return None
-    row = commits.orderBy(F.col("version").desc()).select("version", "snapshot").limit(1).collect()
-    return (row[0][0], row[0][1]) if row else None
-
-
-def read_target(spark: SparkSession, target: str, schema: StructType | None = None) -> DataFrame | None:
-    """The latest committed snapshot of ``target``, or None when nothing is committed."""
-    head = latest_commit(spark, target)
-    if head is None:
-        return None
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(os.path.join(target, "data", head[1]))
-
-
-def upsert(current: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Rows of ``current`` whose key ``incoming`` lacks, plus all of ``incoming``. Keys compare
-    null-safely, so a null key part is a value like any other."""
-    inc_keys = incoming.select(*[F.col(k).alias(f"__k_{k}") for k in keys]).distinct()
-    cond = [current[k].eqNullSafe(inc_keys[f"__k_{k}"]) for k in keys]
-    kept = current.join(inc_keys, cond, "left_anti")
-    return kept.unionByName(incoming.select(*current.columns))
-
-
-def merge_into(
-    spark: SparkSession,
-    incoming: DataFrame,
-    target: str,
-    keys: Sequence[str],
-    collapse_repeats: bool = False,
-) -> int:
-    """Upsert ``incoming`` into ``target`` by ``keys`` and commit a new snapshot; returns the
-    committed version.
-
-    ``incoming`` must hold at most one row per key unless ``collapse_repeats`` is set, which keeps
-    the least row per key (by all other columns, ascending, nulls last).
-    """
-    if collapse_repeats:
-        others = [c for c in incoming.columns if c not in keys]
-        incoming = collapse_by_key(incoming.withColumn("__n", F.lit(0)), keys, others, "__n").drop("__n")
-    head = latest_commit(spark, target)
-    current = read_target(spark, target, incoming.schema)
-    merged = incoming if current is None else upsert(current, incoming, keys)
-    version = 1 if head is None else head[0] + 1
-    snapshot = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").parquet(os.path.join(target, "data", snapshot))
-    commit = spark.createDataFrame(
-        [(version, snapshot, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMITS
-    )
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
-    return version
-
-
-# ---------------------------------------------------------------- append-only keyed logs
-#
-# A streaming job that keeps changing values per key writes each micro-batch as its own
-# folder under ``deltas/`` and then appends a commit row naming it; nothing already written is
-# rewritten, so a micro-batch costs only its own rows. Readers take, per key, the newest row over
-# all committed folders. A replayed micro-batch writes a new folder with the same rows, which the
-# newest-row rule collapses, so replays neither lose nor double anything.
+    return None if commits is None else commits.agg(F.max("version")).first()[0]
 
 
-def append_batch(spark: SparkSession, rows: DataFrame, target: str, version: int) -> None:
-    """Commit ``rows`` as the micro-batch ``version`` of the keyed log at ``target``."""
-    folder = f"v{version:012d}-{uuid.uuid4().hex[:8]}"
+def append_batch(spark: SparkSession, rows: DataFrame, target: str, version: int, complete: bool = False) -> None:
+    """Commit ``rows`` as the batch ``version``; with ``complete`` they replace everything before."""
+    folder = f"{COMPLETE if complete else CHANGES}{version:012d}-{uuid.uuid4().hex[:8]}"
     rows.withColumn("__version", F.lit(version).cast("long")).write.mode("errorifexists").parquet(
         os.path.join(target, "deltas", folder)
     )
@@ -116,66 +62,95 @@ def append_batch(spark: SparkSession, rows: DataFrame, target: str, version: int
     commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
 
 
-def _live_folders(spark: SparkSession, target: str) -> list[str]:
-    """Committed folders a reader needs: the latest compaction and the batches after it."""
+def _live_folders(spark: SparkSession, target: str) -> tuple[str | None, list[str]]:
+    """The latest complete batch, if any, and the batches after it. A batch committed again under the
+    same version (a replayed micro-batch) holds the same rows, so one folder per version is read."""
     commits = _commits(spark, target)
     if commits is None:
-        return []
-    rows = commits.select("version", "snapshot").distinct().collect()
-    compactions = [(v, f) for v, f in rows if f.startswith("c")]
-    base_version, base = max(compactions) if compactions else (-1, None)
-    # a replayed micro-batch is committed again under the same version with the same rows:
-    # one folder per version is read
-    per_version: dict[int, str] = {}
-    for v, f in sorted(rows):
-        if not f.startswith("c") and v > base_version:
-            per_version.setdefault(v, f)
-    return ([base] if base else []) + [per_version[v] for v in sorted(per_version)]
+        return None, []
+    complete = F.col("snapshot").startswith(COMPLETE)
+    base = commits.where(complete).agg(F.max(F.struct("version", "snapshot")).alias("b")).first().b
+    later = commits.where(~complete & (F.col("version") > (base.version if base else -1)))
+    folders = later.groupBy("version").agg(F.min("snapshot").alias("snapshot")).orderBy("version").collect()
+    return (base.snapshot if base else None), [r.snapshot for r in folders]
+
+
+def _read(spark: SparkSession, target: str, folders: Sequence[str]) -> DataFrame | None:
+    return spark.read.parquet(*[os.path.join(target, "deltas", f) for f in folders]) if folders else None
 
 
 def read_log(spark: SparkSession, target: str) -> DataFrame | None:
-    """Every live committed row of the log, with its micro-batch in ``__version``; an append-only
-    output reads as this, without the ``__version`` column."""
-    folders = _live_folders(spark, target)
-    if not folders:
-        return None
-    return spark.read.parquet(*[os.path.join(target, "deltas", f) for f in folders])
+    """Every live committed row, with its batch in ``__version``; an append-only output reads as
+    this, without the ``__version`` column."""
+    base, later = _live_folders(spark, target)
+    return _read(spark, target, [*([base] if base else []), *later])
+
+
+def _newest(log: DataFrame, keys: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
+    """The greatest row per key, by a grouped ``max`` over a struct, which combines partially on the
+    map side."""
+    by = [c for c in newest_by if c != "__version"]
+    values = [c for c in log.columns if c not in keys and c not in by and c != "__version"]
+    order = by + ["__version"] + values
+    best = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias("__best")
+    return log.groupBy(*keys).agg(best).select(*keys, *[F.col(f"__best.o{order.index(c)}").alias(c) for c in values + by])
 
 
 def read_latest(
     spark: SparkSession, target: str, keys: Sequence[str], newest_by: Sequence[str] = ("__version",)
 ) -> DataFrame | None:
-    """One row per key of the log: the row greatest by ``newest_by`` (then by its values).
-
-    Resolved with a grouped ``max`` over a struct, which combines partially on the map side.
-    """
-    log = read_log(spark, target)
-    if log is None:
-        return None
-    values = [c for c in log.columns if c not in keys and c not in newest_by and c != "__version"]
-    order = [c for c in newest_by if c != "__version"] + ["__version"] + values
-    best = F.max(F.struct(*[F.col(c).alias(f"o{i}") for i, c in enumerate(order)])).alias("__best")
-    out = log.groupBy(*keys).agg(best)
-    return out.select(*keys, *[F.col(f"__best.o{order.index(c)}").alias(c) for c in values + [c for c in newest_by if c != "__version"]])
+    """One row per key: the row greatest by ``newest_by``, then by batch, then by its values.
+
+    Where the batch alone decides, only the batches after the latest complete one are grouped; the
+    complete one is read as it is, less the keys that came again, so a large table with few changes
+    isn't exchanged."""
+    base, later = _live_folders(spark, target)
+    if base is None or tuple(newest_by) != ("__version",):
+        log = read_log(spark, target)
+        return None if log is None else _newest(log, keys, newest_by)
+    whole = _read(spark, target, [base]).drop("__version")
+    if not later:
+        return whole
+    changed = _newest(_read(spark, target, later), keys, newest_by)
+    again = changed.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+    same_key = [whole[k].eqNullSafe(again[f"__k_{k}"]) for k in keys]
+    return whole.join(again, same_key, "left_anti").unionByName(changed)
 
 
 def compact_log(
     spark: SparkSession, target: str, keys: Sequence[str], newest_by: Sequence[str] = ("__version",)
 ) -> int | None:
-    """Fold the live part of the log into one folder holding the newest row per key, and commit
-    it as a compaction; later readers start from it. Earlier folders are left in place (they
-    are no longer read). Returns the version the compaction covers, or None for an empty log."""
-    log = read_log(spark, target)
-    if log is None:
-        return None
-    version = log.agg(F.max("__version")).first()[0]
-    latest = read_latest(spark, target, keys, newest_by)
-    folder = f"c{version:012d}-{uuid.uuid4().hex[:8]}"
-    latest.withColumn("__version", F.lit(version).cast("long")).write.mode("errorifexists").parquet(
-        os.path.join(target, "deltas", folder)
-    )
-    commit = spark.createDataFrame(
-        [(version, folder, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))], COMMITS
-    )
-    commit.coalesce(1).write.mode("append").parquet(os.path.join(target, "commits"))
+    """Commit the newest row per key as a complete batch, from which later readers start. Returns
+    the version it covers, or None for an empty log."""
+    version = latest_version(spark, target)
+    if version is not None:
+        append_batch(spark, read_latest(spark, target, keys, newest_by), target, version, complete=True)
+    return version
+
+
+def merge_into(
+    spark: SparkSession,
+    incoming: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    collapse_repeats: bool = False,
+) -> int:
+    """Upsert ``incoming`` into ``target`` by ``keys``; returns the committed version. Keys compare
+    null-safely. Only rows that are new or differ from the current ones are written, so merging the
+    same rows again adds none.
+
+    ``incoming`` must hold at most one row per key unless ``collapse_repeats`` is set, which keeps
+    the least row per key (by all other columns, ascending, nulls last).
+    """
+    if collapse_repeats:
+        others = [c for c in incoming.columns if c not in keys]
+        incoming = collapse_by_key(incoming.withColumn("__n", F.lit(0)), keys, others, "__n").drop("__n")
+    current = read_latest(spark, target, keys)
+    if current is None:
+        append_batch(spark, incoming, target, 1, complete=True)
+        return 1
+    version = latest_version(spark, target) + 1
+    now = current.select(*[F.col(c).alias(f"__now_{c}") for c in incoming.columns])
+    same_row = [incoming[c].eqNullSafe(now[f"__now_{c}"]) for c in incoming.columns]
+    append_batch(spark, incoming.join(now, same_row, "left_anti"), target, version)
     return version

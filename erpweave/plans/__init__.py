@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from importlib import resources
 
+_INCLUDED = re.compile(r"\{\{(\w+)\}\}")
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -13,9 +14,11 @@ def reference_sql(name: str) -> str:
     extract tables registered as views under their names; used to test the Spark plans.
 
     A file may start from other queries' results: a line ``-- uses: a, b`` makes ``a`` and
-    ``b`` available as common table expressions.
+    ``b`` available as common table expressions. ``{{a}}`` stands for the query itself, which then
+    reads whatever the text around it defines under the tables' names.
     """
     text = resources.files(__package__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    text = _INCLUDED.sub(lambda m: f"(\n{reference_sql(m[1])}\n)", text)
     m = _USES.search(text)
     if not m:
         return text

@@ -2,8 +2,7 @@
 finish date in force when an item finished.
 
 Change documents arrive with exact re-deliveries; every analysis here first keeps one copy of
-each document row. Per-order sequences are computed in day buckets so that an order with a very
-large change history is split across tasks instead of being gathered in one.
+each document row.
 """
 
 from __future__ import annotations

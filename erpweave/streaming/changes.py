@@ -48,8 +48,14 @@ def _finish(query: StreamingQuery, available_now: bool) -> StreamingQuery:
     return query
 
 
+# After so many micro-batches the newest row per key is written anew, so that readers and the list of
+# live folders stay bounded however long a stream runs.
+COMPACT_EVERY = 100
+
+
 def _log_batches(
-    spark: SparkSession, target: str, prepare: Callable[[DataFrame], DataFrame] | None = None
+    spark: SparkSession, target: str, keys: Sequence[str], newest_by: Sequence[str] = ("__version",),
+    prepare: Callable[[DataFrame], DataFrame] | None = None, compact_every: int = COMPACT_EVERY,
 ) -> Callable[[DataFrame, int], None]:
     """A micro-batch handler that commits the batch's rows to the append-only keyed log at
     ``target``; only the batch's own rows are written. Readers resolve the newest row per key
@@ -57,6 +63,8 @@ def _log_batches(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge.append_batch(spark, prepare(batch) if prepare else batch, target, batch_id)
+        if batch_id % compact_every == compact_every - 1:
+            merge.compact_log(spark, target, keys, newest_by)
 
     return handle
 
@@ -88,7 +96,7 @@ def order_changes_stream(
         .groupBy("TABNAME", "FNAME")
         .agg(F.count(F.lit(1)).alias("changes"), F.max("CHANGED_AT").alias("last_change_at"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target, ("TABNAME", "FNAME")))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
@@ -104,7 +112,7 @@ def changes_daily_stream(
         .groupBy(utc_date("CHANGED_AT").alias("day"), "TABNAME", "OBJNR")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target, ("day", "TABNAME", "OBJNR")))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
@@ -137,6 +145,7 @@ def changes_late_dropped(
 
 # Key of the latest-value table: one row per changed field of a changed row of an order.
 FIELD_KEY = ("OBJNR", "TABNAME", "TABKEY", "FNAME")
+FIELD_ORDER = ("CHANGED_AT", "CHANGENR")
 
 
 def _newest_per_field(rows: DataFrame) -> DataFrame:
@@ -157,13 +166,13 @@ def latest_field_values(
     row never replaces a newer one and a replayed batch changes nothing. No state is kept in
     the stream and no earlier batch is rewritten."""
     stream = read_stream(spark, source, schema, max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(_log_batches(spark, target, _newest_per_field))
+    writer = stream.writeStream.foreachBatch(_log_batches(spark, target, FIELD_KEY, FIELD_ORDER, _newest_per_field))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
 def latest_values(spark: SparkSession, target: str) -> DataFrame | None:
     """The latest-value table: newest change per field over every committed batch."""
-    latest = merge.read_latest(spark, target, FIELD_KEY, newest_by=("CHANGED_AT", "CHANGENR"))
+    latest = merge.read_latest(spark, target, FIELD_KEY, newest_by=FIELD_ORDER)
     if latest is None:
         return None
     return latest.select(*FIELD_KEY, "CHANGENR", "CHNGIND", "VALUE_NEW", "CHANGED_AT")

@@ -12,7 +12,11 @@ import duckdb
 from erpweave.schema import EXTRACT_TABLES
 
 
-def duck(data_dir: str, tables=EXTRACT_TABLES) -> duckdb.DuckDBPyConnection:
+# Extracts, the next delivery of the material master, and plant capacity.
+TABLES = EXTRACT_TABLES + ("mara_next", "plant_capacity")
+
+
+def duck(data_dir: str, tables=TABLES) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in tables:

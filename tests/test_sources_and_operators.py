@@ -100,10 +100,12 @@ def test_merge_is_idempotent_and_keyed_with_null_keys(spark):
     keys = ["s", "m", "p"]
     merge.merge_into(spark, run1, target, keys)
     merge.merge_into(spark, run1, target, keys)
-    assert sorted(tuple(r) for r in merge.read_target(spark, target).collect()) == sorted(tuple(r) for r in run1.collect())
+    assert sorted(tuple(r) for r in merge.read_latest(spark, target, keys).collect()) == sorted(tuple(r) for r in run1.collect())
     merge.merge_into(spark, run2, target, keys)
-    got = {(r.m, r.v) for r in merge.read_target(spark, target).collect()}
+    got = {(r.m, r.v) for r in merge.read_latest(spark, target, keys).collect()}
     assert got == {("M1", 1.0), ("M2", 3.0), ("M3", 4.0)}
+    written = merge.read_log(spark, target).groupBy("__version").count()
+    assert {tuple(r) for r in written.collect()} == {(1, 2), (3, 2)}  # the repeated merge wrote no row
 
 
 def test_csv_sink_round_trip_and_single_file(spark):

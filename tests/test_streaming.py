@@ -123,13 +123,14 @@ def test_item_enrichment_restart_equals_the_batch_result(spark, small_dir, folde
     from erpweave.streaming import orders as so
 
     afpo = read_table(spark, small_dir, "afpo")
-    afko, aufk, mara = (read_table(spark, small_dir, n) for n in ("afko", "aufk", "mara"))
+    tables = {n: read_table(spark, small_dir, n) for n in ("afko", "aufk", "mara")}
+    lookups = so.store_order_lookups(tables, folders["out"] + "-lookups")
     first, second = afpo.randomSplit([0.5, 0.5], seed=3)
     for part in (first, second):
         part.coalesce(1).write.mode("append").parquet(folders["source"])
         so.order_items_stream_enrich(
-            spark, folders["source"], afpo.schema, afko, aufk, mara, folders["out"], folders["ckpt"], "ERP1", "2024-12-15"
+            spark, folders["source"], afpo.schema, lookups, folders["out"], folders["ckpt"], "ERP1", "2024-12-15"
         )
     got = so.enriched_items(spark, folders["out"])
-    want = so.enrich_items(afpo, afko, aufk, mara, "ERP1", "2024-12-15")
+    want = so.enrich_items(afpo, **tables, system_name="ERP1", as_of="2024-12-15")
     assert multiset_difference(got, want.select(*got.columns)).count() == 0
