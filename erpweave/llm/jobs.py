@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpweave.llm.exact_dedup import copy_groups
+from erpweave.llm.filter_audit import count_failures, interactions
+from erpweave.llm.hard_negatives import hard_negatives
 from erpweave.llm.language import detect_languages, learn_languages
 from erpweave.llm.licenses import license_notices
 from erpweave.llm.mixing import mixing_rates
 from erpweave.llm.near_dedup import near_duplicates
+from erpweave.llm.neighbour_graph import nearest_neighbours
 from erpweave.llm.packing import pack_documents
 from erpweave.llm.quality import quality_verdicts
 from erpweave.llm.sharding import shard_digest, write_shards
@@ -91,3 +94,26 @@ def token_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents with the same text but for white space."""
     return copy_groups(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order."""
+    folder = new_work_folder(spark, "filter-audit")
+    labels = read_table(spark, data_dir, "labels")
+    documents = f"{data_dir.rstrip('/')}/documents[.]parquet"  # a pattern, as streams don't take the path of a file
+    return interactions(count_failures(spark, documents, labels, f"{folder}/counts", f"{folder}/progress"))
+
+
+def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding, on vectors scaled to whole numbers. Every seventh row
+    takes the next label, so that mislabelled neighbours occur."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    whole = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")).cast("double"))
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), whole.alias("vector"))
+    return hard_negatives(rows, "id % 100 = 0")
+
+
+def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five nearest other embeddings of every fiftieth one."""
+    rows = read_table(spark, data_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    return nearest_neighbours(rows, "id % 50 = 0").withColumnRenamed("id", "vec_id")
