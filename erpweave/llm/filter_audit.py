@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from itertools import permutations
 
@@ -20,8 +21,10 @@ FILTERS = {"A": 1, "B": 2, "C": 4, "D": 8, "E": 16}
 
 ROW = ["mask", "part", "good", "toxic"]
 COMBINED = "text_key binary, mask int, part string, good int, toxic int, n long, first_id long"
-CHANGES = "part string, mask int, good int, toxic int, n long"
-FIRST = "first_id long, part string, good int, toxic int"
+CHANGES = "mask int, part string, good int, toxic int, n long"
+#: State of one key: its texts, and the id, part and labels of each one's first row.
+FIRST = "texts array<binary>, ids array<long>, parts array<string>, good array<int>, toxic array<int>"
+TEXTS_PER_KEY = 256
 
 
 def text_failures(text: Column) -> Column:
@@ -47,36 +50,40 @@ def combine(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def retract(key: tuple, batches: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Changes to the counters when rows of one text arrive.
+    """Changes to the counters when rows of some texts arrive.
 
-    Every row is counted as a copy. The one with the smallest id so far is no copy: it moves from the
-    counter of copies to the other. When a smaller id arrives, the move of the earlier one is taken back."""
-    rows = pd.concat(list(batches))
-    mask = int(rows["mask"].iloc[0])
-    changes = [(r.part, mask | FILTERS["E"], r.good, r.toxic, r.n) for r in rows.itertuples()]
+    Every row is counted as a copy. Of each text, the one with the smallest id so far is no copy: it moves
+    from the counter of copies to the other. When a smaller id arrives, the earlier one's move is taken back."""
+    first = dict(zip(state.get[0], zip(*state.get[1:]))) if state.exists else {}
+    changes: Counter = Counter()
 
-    def move(first: tuple, n: int) -> None:
-        _, part, good, toxic = first
-        changes.extend([(part, mask, good, toxic, n), (part, mask | FILTERS["E"], good, toxic, -n)])
+    def move(mask: int, row: tuple, n: int) -> None:
+        changes[mask, *row[1:]] += n
+        changes[mask | FILTERS["E"], *row[1:]] -= n
 
-    least = min((int(r.first_id), r.part, int(r.good), int(r.toxic)) for r in rows.itertuples())
-    before = state.get if state.exists else None
-    if before is None or least[0] < before[0]:
-        if before is not None:
-            move(before, -1)
-        move(least, 1)
-        state.update(least)
-    yield pd.DataFrame(changes, columns=["part", "mask", "good", "toxic", "n"])
+    for rows in batches:
+        columns = (rows[c].tolist() for c in ("text_key", "mask", "n", "first_id", "part", "good", "toxic"))
+        for text, mask, n, *row in zip(*columns):
+            changes[mask | FILTERS["E"], *row[1:]] += n
+            before = first.get(text)
+            if before is None or row[0] < before[0]:
+                if before is not None:
+                    move(mask, before, -1)
+                move(mask, row, 1)
+                first[text] = row
+    state.update((list(first), *map(list, zip(*first.values()))))
+    yield pd.DataFrame([(*row, n) for row, n in changes.items()], columns=[*ROW, "n"])
 
 
 def count_failures(
-    spark: SparkSession, source: str, labels: DataFrame, target: str, checkpoint: str, batches: int = 4
+    spark: SparkSession, source: str, labels: DataFrame, target: str, checkpoint: str, expected: int, batches: int = 4
 ) -> DataFrame:
     """Documents per part and mask of failed filters, with how many of them are ``good`` and ``toxic``.
 
     The files of ``source``, a folder or a pattern (``doc_id``, ``text``, ``lang``), are read as a stream in about ``batches``
-    micro-batches, whatever their number. The state is one small row per distinct text, under its
-    256-bit hash; counters are written as changes, each micro-batch once, so a run that stopped goes on
+    micro-batches, whatever their number. The state holds a few values per distinct text, under its 256-bit
+    hash; about TEXTS_PER_KEY of the ``expected`` texts share a key, so that one call serves many. A run
+    that goes on from a ``checkpoint`` needs the same ``expected`` number. Counters are written as changes, each micro-batch once, so a run that stopped goes on
     where it was, and files that arrive later can be added. Rows without a ``doc_id`` are left out."""
     documents = spark.read.parquet(source)
     files = math.ceil(len(documents.inputFiles()) / batches)
@@ -90,7 +97,8 @@ def count_failures(
     labelled = rows.join(known, "doc_id", "left").fillna(0, ["good", "toxic"])
     changes = (
         labelled.select("text_key", *ROW, "doc_id").mapInPandas(combine, COMBINED)
-        .groupBy("text_key").applyInPandasWithState(retract, CHANGES, FIRST, "update", GroupStateTimeout.NoTimeout)
+        .withColumn("shelf", F.pmod(F.xxhash64("text_key"), F.lit(max(1, expected // TEXTS_PER_KEY))))
+        .groupBy("shelf").applyInPandasWithState(retract, CHANGES, FIRST, "update", GroupStateTimeout.NoTimeout)
     )
 
     def commit(batch: DataFrame, batch_id: int) -> None:

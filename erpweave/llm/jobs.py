@@ -50,8 +50,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is toxic, learned from the labels that aren't held out."""
     shared_folder(spark)
     documents = read_table(spark, data_dir, "documents")
-    labels = read_table(spark, data_dir, "labels").where(~held_out(5, 0)).select("doc_id", "toxic")
-    model = learn_toxicity(documents.select("doc_id", "text").join(labels, "doc_id"))
+    model = learn_toxicity(documents, read_table(spark, data_dir, "labels").where(~held_out(5, 0)))
     scored = documents.select("doc_id", held_out(5, 0).alias("held_out"), toxicity_of(model)("text").alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
@@ -63,14 +62,15 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often to use each document so that good and poor ones reach their target weights."""
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("domain"))
-    return mixing_rates(documents, documents.join(labels, "doc_id"), QUALITY_TARGETS)
+    return mixing_rates(read_table(spark, data_dir, "documents"), labels, QUALITY_TARGETS)
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents pass the rules for texts and for the sources they come from."""
-    return quality_verdicts(read_table(spark, data_dir, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = quality_verdicts(read_table(spark, data_dir, "documents"))
+    return verdicts.select("doc_id", *counts, "base_failed", "kept", "host", "host_failure_rate")
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,8 @@ def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_work_folder(spark, "filter-audit")
     labels = read_table(spark, data_dir, "labels")
     documents = f"{data_dir.rstrip('/')}/documents[.]parquet"  # a pattern, as streams don't take the path of a file
-    return interactions(count_failures(spark, documents, labels, f"{folder}/counts", f"{folder}/progress"))
+    texts = read_table(spark, data_dir, "documents").count()
+    return interactions(count_failures(spark, documents, labels, f"{folder}/counts", f"{folder}/progress", texts))
 
 
 def embedding_negatives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import regex as re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-_words = re.compile(r"[^\W\d_]+")
+_words = re.compile(r"\p{L}+")
 
 
 @dataclass
@@ -44,6 +44,18 @@ def sampled(labelled: DataFrame, label: str, most_each: int) -> tuple[DataFrame,
     return labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < shares[F.col(label)]), sizes
 
 
+def training_texts(documents: DataFrame, labels: DataFrame, label: str, most_each: int) -> tuple[DataFrame, dict]:
+    """``text`` and ``label`` of about ``most_each`` documents per label, and the labels' full sizes.
+
+    The documents are drawn from ``labels`` (``doc_id`` and ``label``) alone. Their ids, at most ``most_each``
+    times the number of labels, then go to every task, so no text is sent anywhere to meet its label.
+    Labels that are null and texts that are null or gone are left out."""
+    known = labels.where(F.col("doc_id").isNotNull() & F.col(label).isNotNull()).groupBy("doc_id").agg(F.min(label).alias(label))
+    chosen, sizes = sampled(known, label, most_each)
+    texts = documents.where(F.col("text").isNotNull()).select("doc_id", "text")
+    return texts.join(F.broadcast(chosen), "doc_id").select(label, "text"), sizes
+
+
 def learn_languages(
     labelled: DataFrame, documents_each: int = 2_500, max_words: int = 100_000, max_grams: int = 100_000
 ) -> LanguageModel:

@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from erpweave.llm.language import sampled
+from erpweave.llm.language import training_texts
 from erpweave.llm.linear import fit_logistic, sigmoid
 
 # General insults, a lexicon that votes even before a label is seen.
@@ -116,17 +116,19 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, trust: float = 0.98,
     return toxic
 
 
-def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms: int = 1_000, max_voters: int = 400) -> ToxicityModel:
-    """Train on ``text`` and ``toxic`` (0 or 1) of at most about ``max_documents`` labelled documents.
+def learn_toxicity(
+    documents: DataFrame, labels: DataFrame, max_documents: int = 20_000, max_terms: int = 1_000, max_voters: int = 400
+) -> ToxicityModel:
+    """Train on the texts of ``documents`` and ``toxic`` (0 or 1) in ``labels``, both by ``doc_id``.
 
-    Up to half of them are kept for either label, so that rare toxic examples aren't thinned out with
-    the clean ones; the intercept then puts the labels' real shares back.
-    Rows without a label or text are left out. Without a toxic and a clean example, the lexicon
-    alone decides.
+    At most about ``max_documents`` labelled documents are used, up to half of them for either label, so that
+    rare toxic examples aren't thinned out with the clean ones. The classifier learns the label model's
+    probabilities, not the labels; its intercept then puts the labels' real shares back. At most
+    ``max_terms`` terms are considered and the ``max_voters`` most vocal voters kept. Rows without a label or
+    text are left out. Without a toxic and a clean example, the lexicon alone decides.
     """
-    usable = labelled.where(F.col("toxic").isin(0, 1) & F.col("text").isNotNull())
-    sample, sizes = sampled(usable, "toxic", max_documents // 2)
-    sample = sample.select("toxic", "text").checkpoint()
+    sample, sizes = training_texts(documents, labels.where(F.col("toxic").isin(0, 1)), "toxic", max_documents // 2)
+    sample = sample.checkpoint()
     terms = candidate_terms(sample, max_terms)
 
     @F.pandas_udf("map<int,int>")
@@ -136,8 +138,8 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms:
             yield pd.Series([voters.matches(t) for t in texts], dtype=object)
 
     rows = sample.select("toxic", matched("text").alias("found")).collect()
-    labels = np.array([r["toxic"] for r in rows], np.int64)
-    if len(set(labels.tolist())) < 2:
+    labels_told = np.array([r["toxic"] for r in rows], np.int64)
+    if len(set(labels_told.tolist())) < 2:
         return ToxicityModel([(t, 1) for t in INSULTS], np.array([4.0] * len(INSULTS) + [-2.0]))
     votes = np.zeros((len(rows), len(terms) * len(LEVELS)), np.int8)
     for i, row in enumerate(rows):
@@ -145,9 +147,9 @@ def learn_toxicity(labelled: DataFrame, max_documents: int = 20_000, max_terms:
             votes[i, term * len(LEVELS) : term * len(LEVELS) + min(times, len(LEVELS))] = 1
     chosen = distinct_voters(votes, max_voters)
     votes = votes[:, chosen]
-    # whole labels: with shares as targets, texts with many insults would hold each insult's weight down
-    weights = fit_logistic(votes, (posterior_labels(votes, labels) >= 0.5).astype(float), penalty=0.01)
-    weights[-1] += np.log(sizes[1] / sizes[0]) - np.log(labels.sum() / (labels == 0).sum())
+    toxic = posterior_labels(votes, labels_told)
+    weights = fit_logistic(votes, toxic, penalty=0.01)
+    weights[-1] += np.log(sizes[1] / sizes[0]) - np.log(labels_told.sum() / (labels_told == 0).sum())
     return ToxicityModel([(terms[v // len(LEVELS)], LEVELS[v % len(LEVELS)]) for v in chosen.tolist()], weights)
 
 

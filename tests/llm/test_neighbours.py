@@ -107,7 +107,7 @@ def test_filter_interactions_with_smaller_ids_arriving_later(spark):
     for rows in (docs[150:], docs[50:150], docs[:50]):  # the smallest ids come last
         spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{folder}/docs")
     known = spark.createDataFrame(labels, "doc_id long, quality int, toxic int, n string")
-    counts = count_failures(spark, f"{folder}/docs", known, f"{folder}/counts", f"{folder}/progress", batches=3)
+    counts = count_failures(spark, f"{folder}/docs", known, f"{folder}/counts", f"{folder}/progress", expected=600, batches=3)
     got = {(r.part, r.filter_order, r.step): tuple(r)[3:] for r in interactions(counts).collect()}
 
     marks = {i: (q == 1, t == 1) for i, q, t, _ in labels}

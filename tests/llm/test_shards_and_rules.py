@@ -7,15 +7,18 @@ import re
 import zlib
 from collections import Counter
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from erpweave.llm.language import detect_languages, learn_languages, sampled
 from erpweave.llm.licenses import TEMPLATES, license_notices
-from erpweave.llm.mixing import copies, mixing_rates
+from erpweave.llm.mixing import copies, document_rates, mixing_rates
 from erpweave.llm.quality import quality_verdicts
 from erpweave.llm.sharding import jump_shard, shard_digest, shard_documents, write_shards
 from erpweave.llm.text_counts import text_counts
-from erpweave.llm.toxicity import learn_toxicity, toxicity_of
+from erpweave.llm.toxicity import learn_toxicity, posterior_labels, toxicity_of
+from erpweave.llm.verdicts import kept_documents
 from erpweave.session import new_work_folder, shared_folder
 
 DOCS = "doc_id long, text string, source string"
@@ -191,7 +194,7 @@ def test_toxicity_is_learned_from_words_and_their_beginnings(spark):
         bad = [f"zork{rng.choice(plain)}" for _ in range(3)] if toxic else []
         rows.append((i, " ".join(rng.choices(plain, k=25) + bad), toxic))
     train = spark.createDataFrame(rows[:480] + [(9_000, None, 1), (9_001, "x", None)], "doc_id long, text string, toxic int")
-    score = toxicity_of(learn_toxicity(train))
+    score = toxicity_of(learn_toxicity(train.select("doc_id", "text"), train.select("doc_id", "toxic")))
     asked = spark.createDataFrame(rows[480:] + [(9_002, None, 0), (9_003, "", 0)], "doc_id long, text string, toxic int")
     assert all((r.score >= 0.5) == bool(r.toxic) for r in asked.select("toxic", score("text").alias("score")).collect())
 
@@ -202,9 +205,58 @@ def test_rates_reach_the_target_weights_without_losing_documents(spark):
     poor = lambda: "buy now! " * 40
     rows = [(i, good() if i % 3 else poor(), int(i % 3 > 0)) for i in range(240)]
     docs = spark.createDataFrame(rows + [(999, None, None)], "doc_id long, text string, domain int")
-    rates = mixing_rates(docs, docs.where("domain is not null"), {1: 0.9, 0: 0.1}).cache()
+    rates = mixing_rates(docs, docs.select("doc_id", "domain"), {1: 0.9, 0: 0.1}).cache()
     total = rates.agg(*[F.sum(F.col("n_tokens") * F.col("rate") * F.col("shares")[k]) for k in (0, 1)]).first()
     assert abs(total[0] / (total[0] + total[1]) - 0.9) < 0.02
     assert rates.count() == 241 and rates.agg(F.min("rate")).first()[0] >= 1
     used = rates.select(copies(F.lit(2.25), F.col("doc_id")).alias("n")).groupBy("n").count().collect()
     assert {r.n for r in used} == {2, 3}
+
+
+def test_label_model_overrules_wrong_labels(spark):
+    rng = np.random.default_rng(8)
+    truth = rng.random(2000) < 0.3
+    votes = (rng.random((2000, 12)) < np.where(truth[:, None], 0.6, 0.02)).astype(np.int8)
+    wrong = rng.random(2000) < 0.1  # made-up mistakes
+    told = (truth ^ wrong).astype(int)
+    found = posterior_labels(votes, told) >= 0.5
+    assert (found[truth & wrong]).mean() > 0.8  # toxic texts that were called clean
+    assert (found != truth).sum() < 0.7 * wrong.sum()
+
+
+def test_mixture_reaches_what_can_be_reached_and_says_what_cannot(spark):
+    members = spark.createDataFrame([(100, [0.3, 0.7])] * 30 + [(100, [0.7, 0.3])] * 10, "n_tokens long, shares array<double>")
+
+    def reached(target):
+        rate = document_rates(members, [target, 1 - target], 1.0)
+        sums = members.select("*", rate(F.col("shares")).alias("r")).agg(F.sum(F.col("shares")[0] * F.col("r")), F.sum("r"), F.min("r")).first()
+        assert sums[2] >= 1
+        return sums[0] / sums[1]
+
+    assert abs(reached(0.6) - 0.6) < 0.002
+    with pytest.warns(UserWarning, match="can't reach"):
+        assert 0.6 < reached(0.8) < 0.7
+
+
+def test_mixture_without_labels_and_of_nothing(spark):
+    docs = spark.createDataFrame([(1, "a b"), (2, None), (2, "c")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, None), (9, 1)], "doc_id long, domain int")
+    rates = mixing_rates(docs, labels, {1: 0.5, 0: 0.5}).collect()
+    assert sorted((r.doc_id, r.rate) for r in rates) == [(1, 1.0), (2, 1.0), (2, 1.0)]
+    assert mixing_rates(docs.limit(0), labels, {1: 0.9, 0: 0.1}).isEmpty()
+
+
+@pytest.mark.parametrize("most_sent", [0, 10])
+def test_dropped_documents_go_and_all_others_stay(spark, most_sent):
+    docs = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b"), (None, "c"), (3, "d"), (4, "e")], "doc_id long, text string")
+    verdicts = spark.createDataFrame([(1, False), (2, True), (2, False), (None, False), (3, True)], "doc_id long, kept boolean")
+    kept = kept_documents(docs, verdicts, most_sent).collect()
+    assert sorted((r.text for r in kept)) == ["b", "b", "c", "d", "e"]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    texts = ["½ ²", "①②③", "12 !", "", None, "ab"]
+    train = spark.createDataFrame([(i, "ab cd", "en") for i in range(5)], "doc_id long, text string, lang string")
+    asked = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.lang_pred for r in detect_languages(asked, learn_languages(train)).collect()}
+    assert got == {0: "und", 1: "und", 2: "und", 3: "und", 4: "und", 5: "en"}
