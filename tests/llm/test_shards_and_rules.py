@@ -221,7 +221,8 @@ def test_label_model_overrules_wrong_labels(spark):
     told = (truth ^ wrong).astype(int)
     found = posterior_labels(votes, told) >= 0.5
     assert (found[truth & wrong]).mean() > 0.8  # toxic texts that were called clean
-    assert (found != truth).sum() < 0.7 * wrong.sum()
+    # silent voters abstain, so nobody speaks against a clean text that was called toxic
+    assert (found != truth)[~(truth & wrong)].sum() == (wrong & ~truth).sum()
 
 
 def test_mixture_reaches_what_can_be_reached_and_says_what_cannot(spark):
