@@ -29,27 +29,30 @@ def jump_shard(key: Column, shards: int) -> Column:
     return last["at"].cast("int")
 
 
-def shard_documents(documents: DataFrame, shards: int, rows_per_block: int = 200_000) -> DataFrame:
+def shard_documents(documents: DataFrame, shards: int, bytes_per_block: int = 64 << 20) -> DataFrame:
     """``doc_id`` and ``text`` with the document's ``shard`` and its ``slot`` there.
 
     The doc_id and the number of shards decide the shard. Slots run from 0 without gaps; a
-    shard is numbered in blocks of about ``rows_per_block`` rows that are sorted separately, so
-    no task holds a whole shard. Null ids share one shard; rows with one id get slots of their own.
+    shard is numbered in blocks of about ``bytes_per_block`` bytes of text that are sorted separately, so
+    no task holds a whole shard. Null ids share one shard; rows with one id get slots of their own
+    and are spread over its blocks by their texts.
     """
     spark = documents.sparkSession
     width = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    blocks = math.ceil(max(documents.count() / rows_per_block, width) / shards)
+    total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    blocks = math.ceil(max(total / bytes_per_block, width) / shards)
     dealt = documents.select(
         "doc_id",
         "text",
         jump_shard(F.col("doc_id"), shards).alias("shard"),
-        F.pmod(F.xxhash64("doc_id", F.lit("block")), F.lit(blocks)).cast("int").alias("block"),
+        F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int").alias("block"),
     )
     sizes = dealt.groupBy("shard", "block").agg(F.count(F.lit(1)).alias("rows"))
     before = Window.partitionBy("shard").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("shard", "block", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("first_slot"))
     inside = Window.partitionBy("shard", "block").orderBy("doc_id")
-    numbered = dealt.withColumn("place", F.row_number().over(inside) - 1)
+    apart = dealt.repartition(blocks * shards, "shard", "block")  # as many tasks as blocks, whatever the session's setting
+    numbered = apart.withColumn("place", F.row_number().over(inside) - 1)
     return numbered.join(starts, on=["shard", "block"]).select(
         "doc_id", "text", "shard", (F.col("first_slot") + F.col("place")).alias("slot")
     )

@@ -49,6 +49,14 @@ def test_shards_hold_every_document_once(spark):
     assert shard_documents(docs.limit(0), 4).count() == 0
 
 
+def test_documents_without_an_id_are_numbered_in_blocks_limited_by_bytes(spark):
+    docs = spark.range(400).select(F.lit(None).cast("long").alias("doc_id"), F.concat(F.lit("text "), F.col("id")).alias("text"))
+    sharded = shard_documents(docs, 2, bytes_per_block=200).withColumn("task", F.spark_partition_id()).collect()
+    assert len({r.shard for r in sharded}) == 1
+    assert sorted(r.slot for r in sharded) == list(range(400))
+    assert max(Counter(r.task for r in sharded).values()) < 200
+
+
 def test_notices_are_found_when_slightly_changed(spark):
     rows = [
         (1, "First line.\nReleased under the MIT License!\nlast line", None),
