@@ -8,8 +8,10 @@ Steps, each over all documents:
    bits; sets that may be similar are joined into groups.
 3. Within each group the full sets are compared, which settles every link exactly.
 
-Buckets and groups of any size are split into blocks that are compared pairwise, so no task holds
-a whole one. A task answers with the tree that connects what it found similar, never with all pairs.
+Buckets and groups of any size are split into blocks, so no task holds a whole one. A few members are
+in every block and connect what resembles them. Sets that are connected by then needn't be compared
+again; only those outside a group's largest connected part meet all others. A task answers with the
+tree that connects what it found similar, never with all pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ BITS = 4
 # Five standard deviations of the estimate below 80 %: no pair is lost to it in practice.
 MAYBE_SIMILAR = 0.8 - 5 * 0.033
 BLOCK = 1024
+# Members of a large group, on average, that are compared with all others at once.
+REPRESENTATIVES = 8
 
 _random = np.random.default_rng(20_240_229)
 _FACTORS = _random.integers(0, 1 << 31, BANDS * ROWS, np.uint32) * np.uint32(2) + np.uint32(1)
@@ -131,18 +135,51 @@ def shingle_sets(documents: DataFrame, words_each: int) -> DataFrame:
     return documents.select("doc_id", "text").mapInArrow(signed, schema)
 
 
-def in_blocks(members: DataFrame, group: str, size: str) -> DataFrame:
-    """Deal the members of each group into blocks and repeat them for every pair of blocks.
+def in_blocks(members: DataFrame, group: str) -> DataFrame:
+    """Deal the members of each group into blocks, a few of them into every block of their group.
 
-    A group of up to BLOCK members is one block. ``size`` is a column with the group's size.
+    ``members`` is the column with the group's size; a group of up to BLOCK members is one block.
     """
-    blocks = F.ceil(F.col(size) / BLOCK).cast("int")
+    blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
-    pairs = F.transform(
-        F.sequence(F.lit(0), F.when(blocks > 1, blocks - 1).otherwise(0)),
-        lambda other: F.struct(F.least(own, other).alias("low"), F.greatest(own, other).alias("high")),
-    )
-    return members.withColumn("block", F.explode(pairs)).withColumn("pair", F.xxhash64(group, "block.low", "block.high")).drop("block")
+    everywhere = F.pmod(F.xxhash64("set_key", F.lit(2)), F.col("members")) < REPRESENTATIVES
+    places = F.when(everywhere, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(own))
+    return members.withColumn("block", F.explode(places)).withColumn("pair", F.xxhash64(group, "block")).drop("block")
+
+
+def unsettled_pairs(members: DataFrame, group: str, links: DataFrame) -> DataFrame:
+    """Deal the members of groups that ``links`` leave in several parts, so that each one outside its
+    group's largest part meets all others of the group."""
+    parts = set_components(links).withColumnRenamed("component", "part")
+    placed = members.join(parts, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
+    sizes = placed.groupBy(group, "part").agg(F.count(F.lit(1)).alias("n"))
+    largest = sizes.groupBy(group).agg(
+        F.max(F.struct("n", "part"))["part"].alias("largest"), (F.sum("n") - F.max("n")).alias("outside")
+    ).where("outside > 0")
+    blocks, outer_blocks = F.ceil(F.col("members") / BLOCK).cast("int"), F.ceil(F.col("outside") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("set_key", F.lit(1)), blocks).cast("int")
+    outer = F.pmod(F.xxhash64("set_key", F.lit(3)), outer_blocks).cast("int")
+    pair = lambda one, other: F.struct(one.alias("outer"), other.alias("own"))
+    met = F.transform(F.sequence(F.lit(0), outer_blocks - 1), lambda other: pair(other, own))
+    meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: pair(outer, other))
+    places = F.when(F.col("part") == F.col("largest"), met).otherwise(F.array_union(met, meets))
+    dealt = placed.join(largest, group).withColumn("block", F.explode(places))
+    return dealt.withColumn("pair", F.xxhash64(group, "block.outer", "block.own"))
+
+
+def links_within(members: DataFrame, sizes: DataFrame, group: str, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Links that connect all similar members of each group, as ``compare`` finds them among rows with
+    the same ``pair``. ``sizes`` has the number of ``members`` of each group."""
+    links = compare(in_blocks(members.join(sizes, group), group)).checkpoint()
+    large = sizes.where(F.col("members") > BLOCK)
+    if large.isEmpty():
+        return links
+    return links.unionByName(compare(unsettled_pairs(members.join(large, group), group, links)).checkpoint())
+
+
+def set_components(links: DataFrame) -> DataFrame:
+    """``set_key`` and ``component`` of every set that has a link."""
+    return connected_components(links.select("node"), links).withColumnRenamed("node", "set_key")
 
 
 def runs(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -188,11 +225,13 @@ def maybe_similar(sets: DataFrame) -> DataFrame:
                 links.clear()
         yield links_table(links)
 
+    def compare(dealt: DataFrame) -> DataFrame:
+        rows = dealt.join(sets.select("set_key", "signature"), "set_key").select("pair", "set_key", "signature")
+        return rows.repartition("pair").sortWithinPartitions("pair", "set_key").mapInArrow(compared, "node binary, group binary").distinct()
+
     buckets = sets.select("set_key", F.explode("bands").alias("bucket"))
-    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1)
-    members = buckets.join(shared, "bucket").join(sets.select("set_key", "signature"), "set_key")
-    dealt = in_blocks(members, "bucket", "members").select("pair", "set_key", "signature")
-    return dealt.repartition("pair").sortWithinPartitions("pair", "set_key").mapInArrow(compared, "node binary, group binary").distinct()
+    shared = buckets.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where(F.col("members") > 1).checkpoint()
+    return links_within(buckets, shared, "bucket", compare)
 
 
 def similar_sets(sets: list[np.ndarray]) -> np.ndarray:
@@ -232,11 +271,13 @@ def confirmed(documents: DataFrame, groups: DataFrame, words_each: int) -> DataF
                 similar = similar_sets(list(found.values()))
                 yield links_table(set(linked(list(found), trees(len(found), lambda i, rest: similar[i, rest]))))
 
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    dealt = in_blocks(groups.join(sizes, "component"), "component", "members").select("pair", "set_key", "first_id")
-    texts = documents.select(F.col("doc_id").alias("first_id"), "text")
-    rows = texts.join(dealt, "first_id").select("pair", "set_key", "text")
-    return rows.repartition("pair").sortWithinPartitions("pair", "set_key").mapInArrow(compared, "node binary, group binary").distinct()
+    def compare(dealt: DataFrame) -> DataFrame:
+        texts = documents.select(F.col("doc_id").alias("first_id"), "text")
+        rows = texts.join(dealt.select("pair", "set_key", "first_id"), "first_id").select("pair", "set_key", "text")
+        return rows.repartition("pair").sortWithinPartitions("pair", "set_key").mapInArrow(compared, "node binary, group binary").distinct()
+
+    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).checkpoint()
+    return links_within(groups, sizes, "component", compare)
 
 
 def near_duplicates(documents: DataFrame, words_each: int = 5) -> DataFrame:
@@ -257,12 +298,9 @@ def near_duplicates(documents: DataFrame, words_each: int = 5) -> DataFrame:
     ).checkpoint()
     firsts = sets.select("set_key", "first_id", "copies")
 
-    def components(links: DataFrame) -> DataFrame:
-        return connected_components(links.select("node"), links).withColumnRenamed("node", "set_key")
-
-    groups = components(maybe_similar(sets).checkpoint()).join(firsts, "set_key")
-    links = confirmed(documents, groups.select("set_key", "first_id", "component"), words_each).checkpoint()
-    joined = firsts.join(components(links), "set_key", "left")
+    groups = set_components(maybe_similar(sets)).join(firsts, "set_key")
+    links = confirmed(documents, groups.select("set_key", "first_id", "component"), words_each)
+    joined = firsts.join(set_components(links), "set_key", "left")
     least = joined.where(F.col("component").isNotNull()).groupBy("component").agg(F.min("first_id").alias("least_id"))
     verdicts = (
         joined.where((F.col("copies") > 1) | F.col("component").isNotNull())
