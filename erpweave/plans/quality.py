@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -140,19 +140,23 @@ def _is_valid(column: str, kind: str) -> Column:
     return is_decimal(column) if kind == "number" else parse_iso_date(column).isNotNull()
 
 
+def _field_counts(fields: list[tuple[str, str]]) -> list[Column]:
+    """Checked and failing values of each field, as aggregates over its table."""
+    counts = []
+    for col, kind in fields:
+        counts += [
+            F.count(col).alias(f"{col}__checked"),
+            F.count_if(F.col(col).isNotNull() & ~_is_valid(col, kind)).alias(f"{col}__failed"),
+        ]
+    return counts
+
+
 def extract_validation(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per checked field: non-null values checked and values failing their rule (a decimal
     number, or a valid yyyy-MM-dd date). One pass per table computes all its fields."""
     parts = []
     for table, fields in _field_checks().items():
-        df = tables[table]
-        aggs = []
-        for col, kind in fields:
-            aggs += [
-                F.count(col).alias(f"{col}__checked"),
-                F.count_if(F.col(col).isNotNull() & ~_is_valid(col, kind)).alias(f"{col}__failed"),
-            ]
-        wide = df.agg(*aggs)
+        wide = tables[table].agg(*_field_counts(fields))
         stacked = F.stack(
             F.lit(len(fields)),
             *[e for col, _ in fields for e in (F.lit(col), F.col(f"{col}__checked"), F.col(f"{col}__failed"))],
@@ -187,13 +191,24 @@ def write_validated(tables: Mapping[str, DataFrame], folder: str, mode: str = "e
 
     ``quarantine`` holds every failing value with its row, ``field_checks`` the counts, and
     ``validated/<table>`` each table with failing values nulled, for the jobs that come after.
+    Values are counted while the validated table is written; only tables with failures are read
+    once more, for the quarantine.
     """
-    quarantine(tables).write.mode(mode).parquet(f"{folder}/quarantine")
+    spark = next(iter(tables.values())).sparkSession
+    checks, suspect = [], {}
     for name, df in tables.items():
-        validated(df, name).write.mode(mode).parquet(f"{folder}/validated/{name}")
-    checks = extract_validation(tables)
-    checks.write.mode(mode).parquet(f"{folder}/field_checks")
-    return checks.sparkSession.read.parquet(f"{folder}/field_checks")
+        fields = _field_checks().get(name, [])
+        seen = Observation()
+        counted = df.observe(seen, *_field_counts(fields)) if fields else df
+        validated(counted, name).write.mode(mode).parquet(f"{folder}/validated/{name}")
+        if fields:
+            found = seen.get
+            checks += [(name, col, found[f"{col}__checked"], found[f"{col}__failed"]) for col, _ in fields]
+            suspect[name] = df if any(found[f"{col}__failed"] for col, _ in fields) else df.limit(0)
+    quarantine(suspect).write.mode(mode).parquet(f"{folder}/quarantine")
+    counts = spark.createDataFrame(checks, "table_name string, column_name string, checked long, failed long")
+    counts.coalesce(1).write.mode(mode).parquet(f"{folder}/field_checks")
+    return spark.read.parquet(f"{folder}/field_checks")
 
 
 # Order date fields classified by format.

@@ -123,26 +123,46 @@ def daily_counts(per_object: DataFrame) -> DataFrame:
     )
 
 
+HOUR_KEY = ("hour_start", "TABNAME")
+
+
+def _hourly(changes: DataFrame) -> DataFrame:
+    """Change rows per hour and changed table; rows without a change time belong to no hour."""
+    return changes.groupBy(F.window("CHANGED_AT", "1 hour"), "TABNAME").agg(F.count(F.lit(1)).alias("changes")).select(
+        F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "TABNAME", "changes"
+    )
+
+
 def changes_late_dropped(
-    spark: SparkSession, source: str, schema: StructType, output: str, checkpoint: str,
+    spark: SparkSession, source: str, schema: StructType, target: str, checkpoint: str,
     lateness: str = "1 day", available_now: bool = True, max_files_per_trigger: int | None = 1,
 ) -> StreamingQuery:
-    """Hourly change counts per changed table under an event-time watermark of ``lateness``:
-    a row whose hour already lies behind the watermark when it arrives is discarded, and an
-    hour's count is appended once the watermark passes the hour's end."""
-    counts = (
-        read_stream(spark, source, schema, max_files_per_trigger)
-        .withWatermark("CHANGED_AT", lateness)
-        .groupBy(F.window("CHANGED_AT", "1 hour"), "TABNAME")
-        .agg(F.count(F.lit(1)).alias("changes"))
-        .select(
-            F.col("window.start").alias("hour_start"), F.col("window.end").alias("hour_end"), "TABNAME", "changes"
-        )
-    )
-    writer = counts.writeStream.format("parquet").outputMode("append").option("path", output)
+    """Hourly change counts per changed table under an event-time watermark of ``lateness``.
+
+    A row whose hour already lies behind the watermark when it arrives is discarded. Each
+    micro-batch upserts the hours it changed into the keyed ``target``, so hours that may still
+    grow are there too; ``hourly_arrivals`` tells them apart and counts the discarded rows."""
+    counts = _hourly(read_stream(spark, source, schema, max_files_per_trigger).withWatermark("CHANGED_AT", lateness))
+    writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target, HOUR_KEY))
     return _finish(_run(writer, checkpoint, available_now), available_now)
 
 
+def hourly_arrivals(arrived: DataFrame, counted: DataFrame | None, lateness: str = "1 day") -> DataFrame:
+    """Per hour and changed table the ``changes`` that the stream counted, the rows it ``discarded``
+    as too late, and whether the hour is still ``open``, that is, not yet behind the watermark.
+
+    ``arrived`` holds the change rows delivered so far and ``counted`` the stream's current counts.
+    Compare them when the stream has read all deliveries: rows it hasn't read look discarded."""
+    everything = _hourly(arrived).withColumnRenamed("changes", "arrived").withColumn("changes", F.lit(0).cast("long"))
+    if counted is not None:
+        everything = everything.unionByName(counted.select("hour_start", "hour_end", "TABNAME", "changes", F.lit(0).cast("long").alias("arrived")))
+    watermark = arrived.agg((F.max("CHANGED_AT") - F.expr(f"INTERVAL {lateness}")).alias("watermark"))
+    hours = everything.groupBy("hour_start", "hour_end", "TABNAME").agg(
+        F.sum("changes").alias("changes"), (F.sum("arrived") - F.sum("changes")).alias("discarded")
+    )
+    return hours.withColumn("open", F.col("hour_end") > watermark.scalar())
+
+
 # Key of the latest-value table: one row per changed field of a changed row of an order.
 FIELD_KEY = ("OBJNR", "TABNAME", "TABKEY", "FNAME")
 FIELD_ORDER = ("CHANGED_AT", "CHANGENR")

@@ -4,12 +4,13 @@ tolerances and invariants on the sample tables."""
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
 from erpweave import jobs
-from erpweave.sources.tables import read_table
+from erpweave.plans.orders import process_order
+from erpweave.sources.tables import read_table, read_tables
 
 
 def test_identity_clusters_match_union_find(spark, small_dir):
@@ -108,10 +109,28 @@ def test_merged_targets_equal_their_runs(spark, small_dir):
     assert po.count() == jobs.process_order_job(spark, small_dir).select(*key).distinct().count()
 
 
-def test_product_compare_finds_only_repeated_items(spark, small_dir):
-    diff = jobs.product_compare_job(spark, small_dir)
-    assert diff.where(F.col("side") != "left").count() == 0
-    assert diff.where(F.col("surplus") < 1).count() == 0
+def test_product_compare_counts_the_copies_of_repeated_items(spark, odd_dir):
+    t = read_tables(spark, odd_dir, ("afko", "afpo", "aufk", "mara"))
+    product = lambda items: Counter(
+        tuple(r) for r in process_order(t["afko"], items, t["aufk"], t["mara"], jobs.SYSTEM_LABEL, jobs.REPORTING_DATE).collect()
+    )
+    surplus = product(t["afpo"]) - product(t["afpo"].distinct())
+    diff = jobs.product_compare_job(spark, odd_dir).collect()
+    assert surplus and {tuple(r)[:-2]: r.surplus for r in diff} == surplus
+    assert {r.side for r in diff} == {"left"} and len(diff) == len(surplus)
+
+
+def test_column_profile_equals_counting_every_value(spark, odd_dir):
+    got = {(r.table_name, r.column_name): tuple(r)[2:] for r in jobs.column_profile_job(spark, odd_dir).collect()}
+    want = {}
+    for table in {name for name, _ in got}:
+        df = read_table(spark, odd_dir, table)
+        rows = df.collect()
+        for field in df.schema.fields:
+            values = [r[field.name] for r in rows if r[field.name] is not None]
+            longest = max(map(len, values), default=None) if field.dataType.typeName() == "string" else None
+            want[table, field.name] = (len(rows), len(values), len(set(values)), longest)
+    assert len({name for name, _ in got}) == 10 and got == want
 
 
 def test_models_reach_their_quality_bars(spark, medium_dir):
@@ -132,7 +151,6 @@ def test_models_reach_their_quality_bars(spark, medium_dir):
 
 def test_quarantine_holds_exactly_the_failed_values(spark, odd_dir):
     from erpweave.plans import quality
-    from erpweave.sources.tables import read_tables
 
     tables = read_tables(spark, odd_dir, ("mara", "mbew", "afko", "afpo", "aufk"))
     failed = jobs.extract_validation_job(spark, odd_dir).agg(F.sum("failed")).first()[0]

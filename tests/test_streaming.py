@@ -102,10 +102,17 @@ def test_watermark_discards_rows_that_arrive_too_late(spark, folders):
     for rows in (FIRST, ahead, late, [("ORDER", "OR9", "0011", "AFKO", "K9", "GSTRP", "U", "x", "y", "U9", t(25, 1))]):
         deliver(spark, folders["source"], rows)
     sc.changes_late_dropped(spark, folders["source"], schema, folders["out"], folders["ckpt"], lateness="1 day")
-    hours = {r.hour_start for r in spark.read.parquet(folders["out"]).collect()}
-    assert t(1, 1) not in hours
-    assert t(5, 10) in hours and t(20, 1) in hours
-    assert spark.read.parquet(folders["out"]).where(F.col("changes") <= 0).count() == 0
+    counted = sc.current_counts(spark, folders["out"], sc.HOUR_KEY)
+    report = sc.hourly_arrivals(spark.read.schema(schema).parquet(folders["source"]), counted, lateness="1 day")
+    got = {(r.hour_start, r.TABNAME): (r.changes, r.discarded, r.open) for r in report.collect()}
+    assert got == {
+        (t(1, 1), "AFKO"): (0, 1, False),
+        (t(5, 10), "AFKO"): (1, 0, False),
+        (t(6, 9), "AFKO"): (1, 0, False),
+        (t(6, 9), "AFPO"): (1, 0, False),
+        (t(20, 1), "AFKO"): (1, 0, False),
+        (t(25, 1), "AFKO"): (1, 0, True),
+    }
 
 
 def test_dedup_keeps_changes_dated_long_before_others(spark, folders):
