@@ -150,7 +150,8 @@ def in_blocks(members: DataFrame, group: str) -> DataFrame:
 def unsettled_pairs(members: DataFrame, group: str, links: DataFrame) -> DataFrame:
     """Deal the members of groups that ``links`` leave in several parts, so that each one outside its
     group's largest part meets all others of the group."""
-    parts = set_components(links).withColumnRenamed("component", "part")
+    inside = links.join(members.select(F.col("set_key").alias("node")).distinct(), "node", "left_semi")
+    parts = set_components(inside).withColumnRenamed("component", "part")
     placed = members.join(parts, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
     sizes = placed.groupBy(group, "part").agg(F.count(F.lit(1)).alias("n"))
     largest = sizes.groupBy(group).agg(
@@ -174,7 +175,8 @@ def links_within(members: DataFrame, sizes: DataFrame, group: str, compare: Call
     large = sizes.where(F.col("members") > BLOCK)
     if large.isEmpty():
         return links
-    return links.unionByName(compare(unsettled_pairs(members.join(large, group), group, links)).checkpoint())
+    crowded = members.join(large, group).checkpoint()
+    return links.unionByName(compare(unsettled_pairs(crowded, group, links)).checkpoint())
 
 
 def set_components(links: DataFrame) -> DataFrame:
@@ -272,12 +274,13 @@ def confirmed(documents: DataFrame, groups: DataFrame, words_each: int) -> DataF
                 yield links_table(set(linked(list(found), trees(len(found), lambda i, rest: similar[i, rest]))))
 
     def compare(dealt: DataFrame) -> DataFrame:
-        texts = documents.select(F.col("doc_id").alias("first_id"), "text")
-        rows = texts.join(dealt.select("pair", "set_key", "first_id"), "first_id").select("pair", "set_key", "text")
+        rows = dealt.select("pair", "set_key").join(texts, "set_key")
         return rows.repartition("pair").sortWithinPartitions("pair", "set_key").mapInArrow(compared, "node binary, group binary").distinct()
 
+    all_texts = documents.select(F.col("doc_id").alias("first_id"), "text")
+    texts = all_texts.join(groups.select("set_key", "first_id"), "first_id").select("set_key", "text").checkpoint()
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("members")).checkpoint()
-    return links_within(groups, sizes, "component", compare)
+    return links_within(groups.select("set_key", "component"), sizes, "component", compare)
 
 
 def near_duplicates(documents: DataFrame, words_each: int = 5) -> DataFrame:
