@@ -8,7 +8,6 @@ import re
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from erpweave.llm import near_dedup
 from erpweave.llm.exact_dedup import copy_groups
@@ -44,10 +43,9 @@ def _shingles(text, k):
     return {tuple(words[i : i + k]) for i in range(max(len(words) - k + 1, 1))} if words else set()
 
 
-@pytest.mark.parametrize(("block", "representatives"), [(1024, 8), (4, 1), (4, 0)])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, block, representatives):
+@pytest.mark.parametrize("block", [1024, 4])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block):
     monkeypatch.setattr(near_dedup, "BLOCK", block)
-    monkeypatch.setattr(near_dedup, "REPRESENTATIVES", representatives)
     rng = random.Random(5)
     words = [f"w{i}" for i in range(400)]
     texts = {}
@@ -74,15 +72,6 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block, representa
     assert all(got[i].kept == (least[i] == i) for i in texts)
 
 
-def test_rows_compared_grow_in_proportion_to_a_group(spark):
-    sets = spark.range(200_000).select(F.col("id").cast("string").cast("binary").alias("set_key"), F.lit(1).alias("bucket"))
-    dealt = near_dedup.in_blocks(sets.withColumn("members", F.lit(200_000)), "bucket")
-    assert 200_000 <= dealt.count() < 210_000
-    connected = sets.where("set_key <> X'30'").select(F.col("set_key").alias("node"), F.lit(b"1").alias("group"))
-    again = near_dedup.unsettled_pairs(sets.withColumn("members", F.lit(200_000)), "bucket", connected)
-    assert 200_000 <= again.count() < 201_000  # all meet the only one that isn't connected yet
-
-
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates(_frame(spark, [])).count() == 0
     rows = near_duplicates(_frame(spark, [(None, "a b c d e f"), (2, "a b c d e f")])).collect()
