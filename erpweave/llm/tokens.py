@@ -12,7 +12,6 @@ from tokenizers import Tokenizer
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
 REMEMBERED_WORDS = 1_000_000
 
-_touching_spaces = re.compile(r"\s\s|^\s|\s$")
 _lone_space = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -49,7 +48,7 @@ class WordwiseEncoder:
             # white space other than these two stays within a word, where the tokenizer drops it
             words = text.replace("\n", " ").split(" ")
             return self._joined(words)
-        if _touching_spaces.search(text):
+        if len(" ".join(text.split())) != len(text):  # spaces that touch, or stand at an end
             first, *rest = _lone_space.split(text)
             return self._encode([first])[0] + self._joined(rest, " ")
         # each word stands after one space or line break; the text's first word after an added one
@@ -58,13 +57,14 @@ class WordwiseEncoder:
 
     def _joined(self, words: list[str], before: str = "") -> bytes:
         found = list(map(self.known.get, words))
-        new = {w for w, ids in zip(words, found) if ids is None}
-        if new:
-            if len(self.known) + len(new) > REMEMBERED_WORDS:
-                self.known.clear()
-            self.known.update(zip(new, self._encode([w if w[:1] == "\n" else before + w for w in new])))
-            found = [self.known[w] if ids is None else ids for w, ids in zip(words, found)]
-        return b"".join(found)
+        try:
+            return b"".join(found)
+        except TypeError:  # some words are new
+            new = {w for w, ids in zip(words, found) if ids is None}
+        if len(self.known) + len(new) > REMEMBERED_WORDS:
+            self.known.clear()
+        self.known.update(zip(new, self._encode([w if w[:1] == "\n" else before + w for w in new])))
+        return b"".join([self.known[w] if ids is None else ids for w, ids in zip(words, found)])
 
 
 @cache
