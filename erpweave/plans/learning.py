@@ -1,8 +1,8 @@
 """Learning on-time delivery from information known before an item completes.
 
-Training and scoring are Spark ML pipelines (index and one-hot encode categories, assemble
-features, gradient-boosted trees), so both scale with the cluster. Items are split in time:
-training items finished before a cut-off date, test items on or after it, which is how the
+Training and scoring are Spark ML pipelines (encode categories by their mean label,
+assemble features, gradient-boosted trees), so both scale with the cluster. Items are split in
+time: training items finished before a cut-off date, test items on or after it, which is how the
 model would be used on orders still open.
 """
 
@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
@@ -75,20 +75,25 @@ def item_examples(product: DataFrame, afko: DataFrame, cutoff: dt.date = DEFAULT
     )
 
 
-def _features() -> list:
-    texts, indexes, vectors = ([f"{c}__{kind}" for c in CATEGORICAL] for kind in ("cat", "idx", "vec"))
+def _features(label: str, kind: str) -> list:
+    """Each category becomes one number, the mean label of its training items (``kind`` is the label's:
+    binary or continuous), so a row is as wide as its fields however many plants there are."""
+    texts, indexes, means, numbers = ([f"{c}__{part}" for c in CATEGORICAL] for part in ("cat", "idx", "mean", "num"))
+    # the encoder's columns are still marked as categories; sums are plain numbers
+    plain = ", ".join(f"{m} + 0 AS {n}" for m, n in zip(means, numbers))
     return [
         StringIndexer(inputCols=texts, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexes, outputCols=vectors, handleInvalid="keep"),
-        VectorAssembler(inputCols=vectors + list(NUMERIC), outputCol="features"),
+        TargetEncoder(inputCols=indexes, outputCols=means, labelCol=label, targetType=kind, handleInvalid="keep", smoothing=10.0),
+        SQLTransformer(statement=f"SELECT *, {plain} FROM __THIS__"),
+        VectorAssembler(inputCols=numbers + list(NUMERIC), outputCol="features"),
     ]
 
 
-def _fit(train: DataFrame, learner) -> PipelineModel:
+def _fit(train: DataFrame, learner, kind: str) -> PipelineModel:
     """Train on rows that are worked out once and held for the passes of the learner."""
     train.persist()
     try:
-        return Pipeline(stages=[*_features(), learner]).fit(train)
+        return Pipeline(stages=[*_features(learner.getLabelCol(), kind), learner]).fit(train)
     finally:
         train.unpersist()
 
@@ -98,7 +103,7 @@ def late_delivery_classifier(examples: DataFrame, seed: int = 7) -> DataFrame:
     probability of finishing on time."""
     train = examples.where(F.col("is_train"))
     test = examples.where(~F.col("is_train"))
-    model = _fit(train, GBTClassifier(labelCol="on_time", featuresCol="features", maxIter=40, maxDepth=5, seed=seed))
+    model = _fit(train, GBTClassifier(labelCol="on_time", featuresCol="features", maxIter=40, maxDepth=5, seed=seed), "binary")
     scored = model.transform(test)
     return scored.select(*ITEM_KEY, "on_time", vector_to_array("probability")[1].alias("p_on_time"))
 
@@ -108,5 +113,5 @@ def finish_deviation_regression(examples: DataFrame, seed: int = 7) -> DataFrame
     train = examples.where(F.col("is_train") & F.col("deviation").isNotNull())
     test = examples.where(~F.col("is_train"))
     learner = GBTRegressor(labelCol="deviation", featuresCol="features", maxIter=40, maxDepth=5, seed=seed, lossType="absolute")
-    model = _fit(train, learner)
+    model = _fit(train, learner, "continuous")
     return model.transform(test).select(*ITEM_KEY, "deviation", F.col("prediction").alias("predicted_deviation"))
