@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from erpweave.plans import learning
 
 
-@pytest.mark.parametrize("label, kind", [("on_time", "binary")])
+@pytest.mark.parametrize("label, kind", [("on_time", "binary"), ("deviation", "continuous")])
 def test_features_do_not_widen_with_the_number_of_plants(spark, label, kind):
     made_up = spark.range(60).select(
         *[F.concat(F.lit(c), F.col("id").cast("string")).alias(f"{c}__cat") for c in learning.CATEGORICAL],
