@@ -9,6 +9,7 @@ model would be used on orders still open.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -30,6 +31,9 @@ NUMERIC = (
 )
 DEFAULT_CUTOFF = dt.date(2024, 4, 1)
 
+# Boosting runs a few hundred short passes, so a task that holds few items costs more to start than to run.
+ITEMS_PER_TASK = 500_000
+
 
 def order_header_dates(afko: DataFrame) -> DataFrame:
     """Basic start and finish dates per order number (the earliest valid one over copies)."""
@@ -89,11 +93,17 @@ def _features(label: str, kind: str) -> list:
     ]
 
 
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """All ``rows`` in one partition per core, or in more where they are many."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, math.ceil(rows.count() / ITEMS_PER_TASK)))
+
+
 def _fit(train: DataFrame, learner, kind: str) -> PipelineModel:
     """Train on rows that are worked out once and held for the passes of the learner."""
     train.persist()
     try:
-        return Pipeline(stages=[*_features(learner.getLabelCol(), kind), learner]).fit(train)
+        return Pipeline(stages=[*_features(learner.getLabelCol(), kind), learner]).fit(in_few_tasks(train))
     finally:
         train.unpersist()
 

@@ -20,3 +20,13 @@ def test_features_do_not_widen_with_the_number_of_plants(spark, label, kind):
     unseen = made_up.limit(1).withColumn("plant__cat", F.lit("a new plant"))
     scored = Pipeline(stages=stages).fit(made_up).transform(made_up.unionByName(unseen)).select("features").collect()
     assert {r.features.size for r in scored} == {len(learning.CATEGORICAL) + len(learning.NUMERIC)} and len(scored) == 61
+
+
+def test_training_runs_in_few_tasks_unless_items_are_many(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, numPartitions=50).persist()
+    few = learning.in_few_tasks(rows)
+    assert few.rdd.getNumPartitions() == cores and few.count() == 1000
+    monkeypatch.setattr(learning, "ITEMS_PER_TASK", 50)
+    assert learning.in_few_tasks(rows).rdd.getNumPartitions() == 20
+    rows.unpersist()
