@@ -89,6 +89,27 @@ def select_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def array_records(spark: SparkSession, paths: Sequence[str]) -> DataFrame | None:
+    """The records of indented JSON arrays, as maps of text in the column ``record``.
+
+    Spark reads a multi-line file in one task. A line break can't stand inside a JSON string, so where
+    each record begins on a line of its own, with the same indent, the file is cut there and read by many
+    tasks. Every piece must then be whole records; if one isn't, or the layout is another, the result is None.
+    """
+    # a file without line breaks is one very long line, which is skipped instead of held in memory
+    short = {"mapreduce.input.linerecordreader.line.maxlength": 1 << 20}
+    head = [r.value for r in _load(spark, "text", list(paths), short).take(2)]
+    if len(head) < 2 or head[0].strip() != "[" or not head[1].lstrip().startswith("{"):
+        return None
+    indent = head[1][: head[1].index("{")]
+    pieces = _load(spark, "text", list(paths), {"lineSep": f"\n{indent}{{"}).where(~F.col("value").rlike(r"^\s*\[\s*$"))
+    inside = F.concat(F.lit("[{"), F.regexp_replace("value", r"\s*[,\]]\s*$", ""), F.lit("]"))
+    records = pieces.select(F.from_json(inside, "array<map<string,string>>").alias("records"))
+    if records.where(F.col("records").isNull()).count():
+        return None
+    return records.select(F.explode("records").alias("record"))
+
+
 def read_text_extract(
     spark: SparkSession,
     path: str | Sequence[str],
@@ -99,10 +120,16 @@ def read_text_extract(
     """Read an extract with every column as text, bound by name to ``columns`` when given.
 
     JSON values are read as text too (``primitivesAsString``), whether the file holds one
-    record per line or, with ``multiLine``, one array of records.
+    record per line or, with ``multiLine``, one array of records. An indented array is read by many
+    tasks when ``columns`` are given and no further options.
     """
-    opts = dict(options or {})
-    if file_format.lower() == "json":
+    paths, fmt, opts = _check(path, file_format, options)
+    if fmt == "json":
+        if columns is not None and {k.lower(): str(v).lower() for k, v in opts.items()} == {"multiline": "true"}:
+            records = array_records(spark, paths)
+            if records is not None:
+                named = records.select(F.transform_keys("record", lambda key, _: F.lower(key)).alias("record"))
+                return named.select(*[F.try_element_at("record", F.lit(c.lower())).alias(c) for c in columns])
         opts.setdefault("primitivesAsString", "true")
     df = read_file(spark, path, file_format, opts)
     return select_columns(df, columns) if columns is not None else df

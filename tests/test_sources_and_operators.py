@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import tempfile
 
@@ -43,6 +44,40 @@ def test_csv_binds_by_header_and_keeps_text(spark):
     assert [tuple(r) for r in df.collect()] == [("000123", "KG", 'Doe, "J"', None), (" 0042 ", "EA", None, None)]
 
 
+def test_indented_json_array_is_read_by_many_tasks(spark):
+    # made-up records
+    records = [{"AUFNR": f"{i:04d}", "ktext": 'a "[\n  {,' if i % 2 else None, "N": i / 4} for i in range(3000)]
+    want = sorted((r["AUFNR"], r["ktext"], str(r["N"]), None) for r in records)
+    columns = ["AUFNR", "KTEXT", "N", "ABSENT"]
+    uneven = "[\n{" + json.dumps(records[0])[1:] + ",\n" + ",".join(json.dumps(r) for r in records[1:]) + "]"
+    for text in (json.dumps(records, indent=2), json.dumps(records, indent="\t").replace("\n", "\r\n"), json.dumps(records), uneven):
+        path = os.path.join(scratch(), "array.json")
+        with open(path, "w", encoding="utf-8", newline="") as fh:
+            fh.write(text)
+        df = files.read_text_extract(spark, path, "json", columns, {"multiLine": "true"})
+        assert df.columns == columns and sorted(map(tuple, df.collect())) == want
+    path = os.path.join(scratch(), "array.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(json.dumps(records, indent=2))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        df = files.read_text_extract(spark, path, "json", columns, {"multiLine": "true"})
+        assert df.rdd.getNumPartitions() > 5 and sorted(map(tuple, df.collect())) == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_json_array_whose_indent_misleads_is_read_whole(spark):
+    # made-up record: the inner objects begin like the outer ones
+    path = os.path.join(scratch(), "array.json")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('[\n  {"A": "1", "B": [\n  {"A": "x"},\n  {"A": "y"}\n  ]},\n  {"A": "2"}\n]\n')
+    assert files.array_records(spark, [path]) is None
+    df = files.read_text_extract(spark, path, "json", ["A"], {"multiLine": "true"})
+    assert sorted(r.A for r in df.collect()) == ["1", "2"]
+
+
 def test_extract_folder_binding(spark):
     folder = scratch()
     for name in ("PRD_MARA.csv", "notes.txt"):
