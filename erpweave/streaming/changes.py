@@ -14,7 +14,8 @@ checkpoints it incrementally).
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -126,6 +127,20 @@ def daily_counts(per_object: DataFrame) -> DataFrame:
 HOUR_KEY = ("hour_start", "TABNAME")
 
 
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """A stream started here keeps its state in one partition per core at most. Every partition writes
+    files in every micro-batch, which for a few groups takes far longer than counting. A stream that
+    goes on from a checkpoint keeps the number it began with."""
+    setting = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, str(min(int(before), spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _hourly(changes: DataFrame) -> DataFrame:
     """Change rows per hour and changed table; rows without a change time belong to no hour."""
     return changes.groupBy(F.window("CHANGED_AT", "1 hour"), "TABNAME").agg(F.count(F.lit(1)).alias("changes")).select(
@@ -144,7 +159,9 @@ def changes_late_dropped(
     grow are there too; ``hourly_arrivals`` tells them apart and counts the discarded rows."""
     counts = _hourly(read_stream(spark, source, schema, max_files_per_trigger).withWatermark("CHANGED_AT", lateness))
     writer = counts.writeStream.outputMode("update").foreachBatch(_log_batches(spark, target, HOUR_KEY))
-    return _finish(_run(writer, checkpoint, available_now), available_now)
+    with small_state(spark):  # only hours that the watermark hasn't passed are kept
+        query = _run(writer, checkpoint, available_now)
+    return _finish(query, available_now)
 
 
 def hourly_arrivals(arrived: DataFrame, counted: DataFrame | None, lateness: str = "1 day") -> DataFrame:

@@ -115,6 +115,16 @@ def test_watermark_discards_rows_that_arrive_too_late(spark, folders):
     }
 
 
+def test_hourly_counts_keep_their_state_in_few_partitions(spark, folders):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    assert int(before) > spark.sparkContext.defaultParallelism
+    deliver(spark, folders["source"], FIRST)
+    sc.changes_late_dropped(spark, folders["source"], all_rows(spark).schema, folders["out"], folders["ckpt"])
+    parts = [p for p in os.listdir(os.path.join(folders["ckpt"], "state", "0")) if p.isdigit()]
+    assert len(parts) == spark.sparkContext.defaultParallelism
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_dedup_keeps_changes_dated_long_before_others(spark, folders):
     schema = all_rows(spark).schema
     for rows in (FIRST, SECOND):
