@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 from functools import cache
 
-import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids a worker remembers; beyond it the memory starts afresh.
@@ -20,6 +20,10 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordwiseEncoder:
     """Encodes texts word by word, with the same ids as encoding each text whole.
 
@@ -27,6 +31,9 @@ class WordwiseEncoder:
     word by itself, so a word's ids can be remembered. ``keeps_spaces`` says that white space has
     ids too (byte-level tokenizers): there a word takes the space before it along.
     Strings that look like special tokens are ordinary text.
+
+    Both also take a run of letters as one piece, and the marks after it as another. So a new word
+    of Latin letters goes straight to the tokenizer's model, in the form ``letters`` gives it.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -34,11 +41,43 @@ class WordwiseEncoder:
         self.tokenizer.encode_special_tokens = True
         self.keeps_spaces = keeps_spaces
         self.known: dict[str, bytes] = {}
+        self.model = self.tokenizer.model
+        self.letters = self._letter_forms()
+        self.plain_word = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?)#$%&*|]{{0,3}})").fullmatch
+        self.marks = {"": b""}
         self.line_break = len(self._encode(["\n"])[0]) if keeps_spaces else 0
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        return [_packed(e.ids) for e in found]
+
+    def _letter_forms(self) -> dict[int, str]:
+        """What the tokenizer makes of each Latin letter before its model sees it."""
+        normalizer, cutter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        forms = {}
+        for letter in filter(str.isalpha, map(chr, range(0x250))):
+            pieces = cutter.pre_tokenize_str(normalizer.normalize_str(letter) if normalizer else letter)
+            if len(pieces) == 1:  # not so for a letter whose lower case is two characters
+                forms[ord(letter)] = pieces[0][0]
+        return forms
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of words that stand after a space, or after a line break that they begin with."""
+        space = "\u0120" if self.keeps_spaces else ""  # how byte-level models write a space
+        ids, others = [], []
+        for word in words:
+            plain = self.plain_word(word)
+            if plain is None:
+                others.append(word if word[:1] == "\n" or not self.keeps_spaces else " " + word)
+                ids.append(None)
+                continue
+            stem, marks = plain.groups()
+            if marks not in self.marks:
+                self.marks[marks] = self._encode([marks])[0]
+            tokens = self.model.tokenize(space + stem.translate(self.letters))
+            ids.append(_packed([t.id for t in tokens]) + self.marks[marks])
+        rest = iter(self._encode(others))
+        return [next(rest) if i is None else i for i in ids]
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -50,20 +89,20 @@ class WordwiseEncoder:
             return self._joined(words)
         if len(" ".join(text.split())) != len(text):  # spaces that touch, or stand at an end
             first, *rest = _lone_space.split(text)
-            return self._encode([first])[0] + self._joined(rest, " ")
+            return self._encode([first])[0] + self._joined(rest)
         # each word stands after one space or line break; the text's first word after an added one
         words = ("\n" + text).replace("\n", " \n").split(" ")[1:]
-        return self._joined(words, " ")[self.line_break:]
+        return self._joined(words)[self.line_break:]
 
-    def _joined(self, words: list[str], before: str = "") -> bytes:
+    def _joined(self, words: list[str]) -> bytes:
         found = list(map(self.known.get, words))
         try:
             return b"".join(found)
         except TypeError:  # some words are new
-            new = {w for w, ids in zip(words, found) if ids is None}
+            new = list({w for w, ids in zip(words, found) if ids is None})
         if len(self.known) + len(new) > REMEMBERED_WORDS:
             self.known.clear()
-        self.known.update(zip(new, self._encode([w if w[:1] == "\n" else before + w for w in new])))
+        self.known.update(zip(new, self._encode_words(new)))
         return b"".join([self.known[w] if ids is None else ids for w, ids in zip(words, found)])
 
 

@@ -15,7 +15,7 @@ from erpweave.llm.token_store import compress, expand, read_tokens, rule_lengths
 from erpweave.llm.tokens import WordwiseEncoder, tokenizer_file
 from erpweave.session import new_work_folder, shared_folder
 
-ODD = [" ", "  ", "\n", "\t", "a", "The", "é", "é", "'s", "it's", "12", "!!", "<|endoftext|>", " ", "\x1c", "\r\n", "漢字", "."]
+ODD = [" ", "  ", "\n", "\t", "a", "The", "é", "é", "'s", "it's", "12", "!!", "<|endoftext|>", " ", "\x1c", "\r\n", "漢字", ".", "É", "Σ", "İ", "\u0301", "½", "?!", "'"]
 FILES = {"byte_bpe_50k.json": True, "word_bpe_49k.json": False}
 
 
@@ -35,6 +35,17 @@ def test_word_by_word_ids_equal_those_of_the_whole_text(encoders, pieces):
         assert encoder.ids("".join(pieces)) == _whole(encoder, "".join(pieces))
 
 
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    text = "a Harbour harbour. Caf\u00e9, \u00c9COLE?! \u0130zmir. it's 12% \u03a3\u03a3. don't... x....... \u01c5a stra\u00dfe; i\u0307. A\u0301b. o\u00aa."
+    for name, spaces in FILES.items():
+        encoder = WordwiseEncoder(tokenizer_file(name), spaces)
+        whole, asked, encode = _whole(encoder, text), [], encoder._encode
+        monkeypatch.setattr(encoder, "_encode", lambda pieces: asked.extend(pieces) or encode(pieces))
+        assert encoder.ids(text) == whole
+        assert {"12%", "it's"} <= {a.strip() for a in asked}
+        assert not any(word in a for a in asked for word in ("arbour", "Caf", "COLE", "stra"))
+
+
 def test_cut_leaves_the_rest_in_front():
     assert cut(5, 4) == [(0, 1), (1, 4)]
     assert cut(8, 4) == [(0, 4), (4, 4)]
