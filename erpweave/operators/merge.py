@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from erpweave.operators.dedup import collapse_by_key
+from erpweave.operators.dedup import asc_nulls_last, top_per_key
 
 COMMITS = StructType(
     [
@@ -128,6 +128,18 @@ def compact_log(
     return version
 
 
+def changed_rows(incoming: DataFrame, current: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of ``incoming`` that ``current`` lacks or holds with other values.
+
+    Rows meet on their keys alone. ``least`` compares the other columns within the join, since a plain
+    conjunction would make Spark hash and sort both tables by every column."""
+    now = current.select(*[F.col(c).alias(f"__now_{c}") for c in incoming.columns])
+    same = {c: incoming[c].eqNullSafe(now[f"__now_{c}"]) for c in incoming.columns}
+    values = [same[c] for c in incoming.columns if c not in keys]
+    same_values = [F.least(F.lit(True), *values)] if values else []
+    return incoming.join(now, [same[k] for k in keys] + same_values, "left_anti")
+
+
 def merge_into(
     spark: SparkSession,
     incoming: DataFrame,
@@ -144,13 +156,11 @@ def merge_into(
     """
     if collapse_repeats:
         others = [c for c in incoming.columns if c not in keys]
-        incoming = collapse_by_key(incoming.withColumn("__n", F.lit(0)), keys, others, "__n").drop("__n")
+        incoming = top_per_key(incoming, keys, asc_nulls_last(others))
     current = read_latest(spark, target, keys)
     if current is None:
         append_batch(spark, incoming, target, 1, complete=True)
         return 1
     version = latest_version(spark, target) + 1
-    now = current.select(*[F.col(c).alias(f"__now_{c}") for c in incoming.columns])
-    same_row = [incoming[c].eqNullSafe(now[f"__now_{c}"]) for c in incoming.columns]
-    append_batch(spark, incoming.join(now, same_row, "left_anti"), target, version)
+    append_batch(spark, changed_rows(incoming, current, keys), target, version)
     return version

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from erpweave import jobs
+from erpweave.operators import merge
 
 
 def plan_text(df) -> str:
@@ -40,3 +41,14 @@ def test_existence_checks_are_semi_or_anti_joins(spark, small_dir):
     for name in ("orphan_order_items", "orders_without_items", "plant_materials_without_valuation"):
         text = plan_text(getattr(jobs, f"{name}_job")(spark, small_dir))
         assert "LeftAnti" in text, name
+
+
+def test_merges_join_on_the_keys_and_compare_every_column(spark):
+    schema = "k string, text string, amount double"
+    current = spark.createDataFrame([("a", "x", 1.0), (None, "x", None), ("b", None, 2.0), ("c", "x", 3.0)], schema)
+    incoming = spark.createDataFrame([("a", "x", 1.0), (None, "x", None), ("b", "", 2.0), ("c", "x", None), ("d", None, None)], schema)
+    changed = merge.changed_rows(incoming, current, ["k"])
+    assert {tuple(r) for r in changed.collect()} == {("b", "", 2.0), ("c", "x", None), ("d", None, None)}
+    join = next(line for line in changed._jdf.queryExecution().sparkPlan().toString().splitlines() if "LeftAnti" in line)
+    join_keys = join.split("LeftAnti")[0]
+    assert "k#" in join_keys and "text#" not in join_keys and "amount#" not in join_keys
