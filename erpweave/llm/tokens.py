@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 import struct
+from collections.abc import Iterable
 from functools import cache
 
 from tokenizers import Tokenizer
@@ -34,6 +35,7 @@ class WordwiseEncoder:
 
     Both also take a run of letters as one piece, and the marks after it as another. So a new word
     of Latin letters goes straight to the tokenizer's model, in the form ``letters`` gives it.
+    That form is remembered too, after a space, for the same letters with other marks or capitals.
     """
 
     def __init__(self, path: str, keeps_spaces: bool):
@@ -44,7 +46,8 @@ class WordwiseEncoder:
         self.model = self.tokenizer.model
         self.letters = self._letter_forms()
         self.plain_word = re.compile(f"([{''.join(map(chr, self.letters))}]+)([.,;:!?)#$%&*|]{{0,3}})").fullmatch
-        self.marks = {"": b""}
+        self.marks: dict[str, bytes] = {}
+        self.id_bytes = [_packed([i]) for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.line_break = len(self._encode(["\n"])[0]) if keeps_spaces else 0
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
@@ -61,23 +64,27 @@ class WordwiseEncoder:
                 forms[ord(letter)] = pieces[0][0]
         return forms
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        """The ids of words that stand after a space, or after a line break that they begin with."""
+    def _learn(self, words: Iterable[str]) -> None:
+        """Remember the ids of words that stand after a space, or after a line break that they begin with."""
         space = "\u0120" if self.keeps_spaces else ""  # how byte-level models write a space
-        ids, others = [], []
+        known, id_bytes, tokenize, others = self.known, self.id_bytes, self.model.tokenize, []
         for word in words:
             plain = self.plain_word(word)
             if plain is None:
-                others.append(word if word[:1] == "\n" or not self.keeps_spaces else " " + word)
-                ids.append(None)
+                others.append(word)
                 continue
             stem, marks = plain.groups()
-            if marks not in self.marks:
-                self.marks[marks] = self._encode([marks])[0]
-            tokens = self.model.tokenize(space + stem.translate(self.letters))
-            ids.append(_packed([t.id for t in tokens]) + self.marks[marks])
-        rest = iter(self._encode(others))
-        return [next(rest) if i is None else i for i in ids]
+            form = space + stem.translate(self.letters)
+            ids = known.get(" " + form)
+            if ids is None:
+                ids = known[" " + form] = b"".join([id_bytes[t.id] for t in tokenize(form)])
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._encode([marks])[0]
+                ids += self.marks[marks]
+            known[word] = ids
+        pieces = [w if w[:1] == "\n" or not self.keeps_spaces else " " + w for w in others]
+        known.update(zip(others, self._encode(pieces)))
 
     def ids(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""
@@ -95,15 +102,13 @@ class WordwiseEncoder:
         return self._joined(words)[self.line_break:]
 
     def _joined(self, words: list[str]) -> bytes:
-        found = list(map(self.known.get, words))
-        try:
-            return b"".join(found)
-        except TypeError:  # some words are new
-            new = list({w for w, ids in zip(words, found) if ids is None})
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
+        new = set(words).difference(self.known)
+        if len(self.known) + 2 * len(new) > REMEMBERED_WORDS:
             self.known.clear()
-        self.known.update(zip(new, self._encode_words(new)))
-        return b"".join([self.known[w] if ids is None else ids for w, ids in zip(words, found)])
+            new = set(words)
+        if new:
+            self._learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 @cache

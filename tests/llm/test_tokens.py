@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import zlib
 from collections import defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -46,6 +47,16 @@ def test_plain_words_go_straight_to_the_model(monkeypatch):
         assert not any(word in a for a in asked for word in ("arbour", "Caf", "COLE", "stra"))
 
 
+def test_a_word_seen_with_other_marks_is_tokenized_once():
+    text = "go harbour harbour, harbour. harbour?! harbour"
+    for name, spaces in FILES.items():
+        encoder = WordwiseEncoder(tokenizer_file(name), spaces)
+        whole, asked, model = _whole(encoder, text), [], encoder.model
+        encoder.model = SimpleNamespace(tokenize=lambda form: asked.append(form) or model.tokenize(form))
+        assert encoder.ids(text) == whole
+        assert sum("harbour" in form for form in asked) == 1
+
+
 def test_cut_leaves_the_rest_in_front():
     assert cut(5, 4) == [(0, 1), (1, 4)]
     assert cut(8, 4) == [(0, 4), (4, 4)]
